@@ -145,6 +145,8 @@ def min_variant_price(variants: Column) -> Column:
 
 
 def multi_currency_price(variants: Column, rates: list[tuple[str, float]]) -> Column:
+    """Price label from the variants (for a column already holding the lowest
+    price, use :func:`currency_label` on it directly)."""
     return currency_label(min_variant_price(variants), rates)
 
 
@@ -239,32 +241,38 @@ def normalize_products(raw: DataFrame, stores: DataFrame, rates: DataFrame,
     """The 19 catalog columns of every accepted product (plus its feed position).
 
     Store constants come from a join on ``source`` (broadcast within a row
-    cap); products of sources absent from ``stores`` give no rows.
+    cap); products of sources absent from ``stores`` give no rows. Values
+    used by several columns (lowest price, usable image sources, first sale
+    hit) are computed once per row in a first projection.
     """
     rate_pairs = rate_list(rates)
     tax = taxonomy_map(taxonomy)
     s = stores_side(stores.select("source", "brand", "base_url", "collection", "gender",
                                   "country", "second_hand"))
     j = raw.join(s, "source")
-    tags = F.col("tags")
     key_id, key_url = _key_columns()
-    return j.select(
-        *ROW_KEY, key_id, key_url,
-        F.lit(None).cast("string").alias("affiliate_url"),
-        image_url(F.col("images")).alias("image_url"),
-        F.col("brand"),
-        F.col("title"),
+    srcs = F.filter(F.col("images"), lambda x: x.isNotNull() & (x != ""))
+    first = j.select(
+        *ROW_KEY, key_id, key_url, "brand", "title", "gender", "second_hand", "country", "tags",
         html_to_text(F.col("body_html")).alias("description"),
-        categorize(F.col("product_type"), tags, tax).alias("category"),
-        F.col("gender"),
+        categorize(F.col("product_type"), F.col("tags"), tax).alias("category"),
         pack_metadata().alias("metadata"),
         variant_sizes(F.col("variants")).alias("size"),
-        F.col("second_hand"),
-        F.col("country"),
-        F.when(F.size(tags) > 0, tags).alias("tags"),
-        multi_currency_price(F.col("variants"), rate_pairs).alias("price"),
+        min_variant_price(F.col("variants")).alias("_min_price"),
         sale(F.col("variants")).alias("sale"),
-        additional_images(F.col("images")).alias("additional_images"),
+        srcs.alias("_srcs"))
+    n = F.size("_srcs")
+    return first.select(
+        *ROW_KEY, "id", "product_url",
+        F.lit(None).cast("string").alias("affiliate_url"),
+        F.coalesce(F.get(F.col("_srcs"), 0), F.lit("")).alias("image_url"),
+        "brand", "title", "description", "category", "gender", "metadata", "size",
+        "second_hand", "country",
+        F.when(F.size("tags") > 0, F.col("tags")).alias("tags"),
+        currency_label(F.col("_min_price"), rate_pairs).alias("price"),
+        "sale",
+        F.when(n >= 2, F.array_join(F.slice(F.col("_srcs"), F.lit(2), n - 1), " , "))
+        .alias("additional_images"),
         F.lit(None).cast("string").alias("other"),
     )
 
