@@ -53,7 +53,8 @@ def classify_products(flat: DataFrame) -> DataFrame:
     df = _with_variant(flat)
     pv = F.col("pv")
     return (df.withColumn("reason", _reject_reason(pv))
-              .withColumn("raw_id", F.when(jv.is_object(pv), jv.text_field(pv, "id"))))
+              .withColumn("raw_id", F.when(jv.is_object(pv),
+                                           F.from_json("product", "id string")["id"])))
 
 
 def quarantine_bad_rows(flat: DataFrame) -> DataFrame:
@@ -67,41 +68,51 @@ def quarantine_bad_rows(flat: DataFrame) -> DataFrame:
         *ROW_KEY, F.col("raw_id").alias("id"), "reason", F.col("product").alias("raw"))
 
 
-def _list(pv: Column, key: str, element) -> Column:
-    f = jv.field(pv, key)
-    return F.when(jv.present_not_null(pv, key), F.transform(jv.as_array(f), element))
+PRODUCT_TEXT_SCHEMA = (
+    "id string, handle string, title string, body_html string, vendor string, "
+    "product_type string, tags array<string>, published_at string, created_at string, "
+    "updated_at string, images array<map<string,string>>, variants array<map<string,string>>")
 
 
-def _parsed_columns(pv: Column) -> list[Column]:
+def parsed_columns(product: Column) -> list[Column]:
+    """Product fields from the element's JSON text.
+
+    Strings are read as is and other scalars as their JSON text (so a price
+    written 45.0 reads "45.0"); key presence comes from the object's keys,
+    which tells a missing key from a JSON null.
+    """
+    p = F.from_json(product, PRODUCT_TEXT_SCHEMA)
+    keys = F.coalesce(F.json_object_keys(product), empty_strings())
+
     def keep_empty(key):
         # a missing key gives "", a JSON null gives NULL
-        return F.when(~jv.present(pv, key), F.lit("")).otherwise(jv.text_field(pv, key)).alias(key)
+        return F.when(~F.array_contains(keys, key), F.lit("")).otherwise(p[key]).alias(key)
 
-    def variant(e):
+    def variant(m):
         return F.struct(
-            jv.text_field(e, "price").alias("price"),
-            jv.text_field(e, "compare_at_price").alias("compare_at_price"),
-            jv.text_field(e, "option1").alias("option1"),
-            jv.text_field(e, "title").alias("title"),
-            jv.present(e, "price").alias("has_price"))
-
+            F.try_element_at(m, F.lit("price")).alias("price"),
+            F.try_element_at(m, F.lit("compare_at_price")).alias("compare_at_price"),
+            F.try_element_at(m, F.lit("option1")).alias("option1"),
+            F.try_element_at(m, F.lit("title")).alias("title"),
+            F.map_contains_key(m, F.lit("price")).alias("has_price"))
+
+    no_variants = F.array().cast(
+        "array<struct<price:string,compare_at_price:string,option1:string,title:string,"
+        "has_price:boolean>>")
     return [
-        jv.text_field(pv, "id").alias("id"),
+        p["id"].alias("id"),
         keep_empty("handle"),
         keep_empty("title"),
-        jv.text_field(pv, "body_html").alias("body_html"),
-        jv.text_field(pv, "vendor").alias("vendor"),
+        p["body_html"].alias("body_html"),
+        p["vendor"].alias("vendor"),
         keep_empty("product_type"),
-        F.coalesce(_list(pv, "tags", jv.as_text), empty_strings()).alias("tags"),
-        jv.text_field(pv, "published_at").alias("published_at"),
-        jv.text_field(pv, "created_at").alias("created_at"),
-        jv.text_field(pv, "updated_at").alias("updated_at"),
-        F.coalesce(_list(pv, "images", lambda e: jv.text_field(e, "src")), empty_strings())
-        .alias("images"),
-        F.coalesce(_list(pv, "variants", variant),
-                   F.array().cast("array<struct<price:string,compare_at_price:string,"
-                                  "option1:string,title:string,has_price:boolean>>"))
-        .alias("variants"),
+        F.coalesce(p["tags"], empty_strings()).alias("tags"),
+        p["published_at"].alias("published_at"),
+        p["created_at"].alias("created_at"),
+        p["updated_at"].alias("updated_at"),
+        F.coalesce(F.transform(p["images"], lambda m: F.try_element_at(m, F.lit("src"))),
+                   empty_strings()).alias("images"),
+        F.coalesce(F.transform(p["variants"], variant), no_variants).alias("variants"),
     ]
 
 
@@ -112,7 +123,7 @@ def parse_raw_products(flat: DataFrame) -> DataFrame:
     present), which the sale rule needs; :func:`public_raw_products` drops it.
     """
     c = classify_products(flat)
-    return c.where(F.col("reason").isNull()).select(*ROW_KEY, *_parsed_columns(F.col("pv")))
+    return c.where(F.col("reason").isNull()).select(*ROW_KEY, *parsed_columns(F.col("product")))
 
 
 def public_raw_products(raw: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def checkpointed(name: str, df: DataFrame) -> DataFrame:
 def read_products(flat: DataFrame) -> DataFrame:
     """Flattened products with their reject reason and parsed columns."""
     c = P.classify_products(flat)
-    return c.select(*P.ROW_KEY, "product", "reason", "raw_id", *P._parsed_columns(F.col("pv")))
+    return c.select(*P.ROW_KEY, "product", "reason", "raw_id", *P.parsed_columns(F.col("product")))
 
 
 def build_batch(inputs: SyncInputs, runs: DataFrame | None = None, limit: int = 0,
