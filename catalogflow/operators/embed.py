@@ -19,6 +19,9 @@ from pyspark.sql import types as T
 from ..functions.text import is_blank
 from ..sources.images import image_fetch
 
+__all__ = ["StandInEncoder", "BatchEncoder", "embedding_gate", "embed_images", "embed_texts",
+           "finalize_records", "finalize_vector", "text_input", "image_fetch", "VECTOR"]
+
 TEXT_CHARS = 500
 VECTOR = T.ArrayType(T.FloatType())
 
@@ -32,16 +35,17 @@ class StandInEncoder:
     def __init__(self, dim: int = 768):
         self.dim = dim
 
+    def vector(self, data: Column) -> Column:
+        """The vector of a binary column, as one expression with no costly
+        sub-expression inside a lambda (the digest is computed once per row)."""
+        pairs = F.slice(F.split(F.regexp_replace(F.md5(data), "(..)", "$1,"), ","), 1, 16)
+        values = F.transform(pairs, lambda h: (F.conv(h, 16, 10).cast("int") / 256.0).cast("float"))
+        repeats = (self.dim + 15) // 16
+        vec = F.slice(F.flatten(F.array_repeat(values, repeats)), 1, self.dim)
+        return F.when(data.isNotNull(), vec).cast(VECTOR)
+
     def encode(self, df: DataFrame, input_col: str, output_col: str) -> DataFrame:
-        digest = F.md5(F.col(input_col))
-        tmp = f"_{output_col}_bytes"
-        with_bytes = df.withColumn(tmp, F.transform(
-            F.sequence(F.lit(0), F.lit(15)),
-            lambda j: F.conv(F.substr(digest, j * 2 + 1, F.lit(2)), 16, 10).cast("int")))
-        vec = F.transform(F.sequence(F.lit(0), F.lit(self.dim - 1)),
-                          lambda i: (F.element_at(F.col(tmp), (i % 16) + 1) / 256.0).cast("float"))
-        return with_bytes.withColumn(
-            output_col, F.when(F.col(input_col).isNotNull(), vec).cast(VECTOR)).drop(tmp)
+        return df.withColumn(output_col, self.vector(F.col(input_col)))
 
 
 class BatchEncoder:

@@ -158,7 +158,9 @@ def _batch(spark: SparkSession, d: str, limit: int = 0) -> Y.Batch:
 
 def _plan(spark: SparkSession, d: str) -> tuple[Y.Batch, Y.Plan]:
     b = _batch(spark, d)
-    return b, Y.plan_changes(b, products(spark, d), limited=False)
+    plan = Y.plan_changes(b, products(spark, d), limited=False)
+    plan.new = Y.checkpointed("new", plan.new)
+    return b, plan
 
 
 DEDUPE_COLUMNS = ["source", "run_at", "page", "pos", "id", "product_url", "image_url", "title",

@@ -110,7 +110,7 @@ def build_batch(inputs: SyncInputs, runs: DataFrame | None = None, limit: int =
     if runs is None:
         runs = feed.latest_runs(inputs.feed_pages, inputs.stores)
     landed = feed.select_snapshots(inputs.feed_pages, runs)
-    pages = feed.dedupe_pages(landed)
+    pages = stage("pages", feed.dedupe_pages(landed))
     completeness = feed.snapshot_completeness(pages)
     flat = feed.flatten_pages(feed.included_pages(pages, completeness))
     flat = B.limit_products(flat, limit)
@@ -133,19 +133,30 @@ def plan_changes(b: Batch, catalog: DataFrame, limited: bool) -> Plan:
 
 
 def new_records(new: DataFrame, images: DataFrame | None, options: SyncOptions) -> DataFrame:
-    """New rows with their vectors and run stamp, in catalog column order."""
+    """New rows with their vectors and run stamp, in catalog column order.
+
+    Only eligible rows (embeddings on, an image URL) feed the encoders: the
+    text input is NULL for the others, and only their image URLs are
+    resolved from the landed downloads. Text vectors are computed in place;
+    image vectors once per distinct URL and joined on the URL.
+    """
     gated = E.embedding_gate(new, options.embeddings_on)
-    eligible = gated.where("eligible").withColumn("info_text", P.info_text_of(gated))
     encoder = options.the_encoder()
+    text_in = F.when(F.col("eligible"), E.text_input(P.info_text_of(gated)))
+    rows = encoder.encode(gated.withColumn("_text", text_in), "_text", "info_embedding").drop("_text")
     if options.embeddings_on and images is not None:
-        image_vectors = E.embed_images(eligible, images, encoder)
+        urls = gated.where("eligible").select(F.col("image_url").alias("url")).distinct()
+        resolved = E.image_fetch(images.join(urls, "url", "left_semi")).select("url", "content")
+        vectors = encoder.encode(resolved, "content", "image_embedding").select(
+            F.col("url").alias("_url"), "image_embedding")
+        rows = rows.join(vectors, F.col("eligible") & (F.col("image_url") == F.col("_url")), "left")
     else:
-        image_vectors = eligible.select("id", F.lit(None).cast(E.VECTOR).alias("image_embedding"))
-    text_vectors = E.embed_texts(eligible, encoder)
-    if not options.embeddings_on:
-        text_vectors = text_vectors.where(F.lit(False))
-    records = E.finalize_records(gated, image_vectors, text_vectors, options.dim, options.run_ts)
-    return records.select(*CATALOG_NAMES)
+        rows = rows.withColumn("image_embedding", F.lit(None).cast(E.VECTOR))
+    dim = options.dim
+    return (rows.withColumn("image_embedding", E.finalize_vector(F.col("image_embedding"), dim))
+                .withColumn("info_embedding", E.finalize_vector(F.col("info_embedding"), dim))
+                .withColumn("created_at", F.lit(options.run_ts).cast("timestamp"))
+                .select(*CATALOG_NAMES))
 
 
 def run_summary(b: Batch, plan: Plan, catalog: DataFrame, stores: DataFrame) -> DataFrame:
@@ -232,7 +243,7 @@ def _stage(spark, inputs, catalog_path, options, run_dir, runs) -> None:
     plan = plan_changes(b, catalog, limited=options.limit > 0)
     stale = stage("stale", plan.stale)
     permits = stage("permits", plan.permits)
-    new = stage("new_records", new_records(plan.new, inputs.images, options))
+    new = stage("new_records", new_records(stage("new", plan.new), inputs.images, options))
     C.write_table(b.rejects, f"{run_dir}/rejects")
     plan = Plan(plan.keep, permits, stale, S.survivors(catalog, stale), new)
     C.write_table(run_summary(b, plan, catalog, inputs.stores), f"{run_dir}/run_summary")

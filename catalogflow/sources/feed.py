@@ -163,9 +163,18 @@ def select_snapshots(feed_pages: DataFrame, runs: DataFrame) -> DataFrame:
     return feed_pages.join(runs.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_semi")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` in the session's shared checkpoint folder so the
+    branches that read it (the page scan and the flattening) parse every page
+    body once, and a lost executor never re-reads the landing table."""
+    from ..session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def feed_flatten(feed_pages: DataFrame, with_variant: bool = False) -> DataFrame:
     """Flattened products of the included pages of every snapshot."""
-    pages = dedupe_pages(feed_pages)
+    pages = materialize(dedupe_pages(feed_pages))
     completeness = snapshot_completeness(pages)
     flat = flatten_pages(included_pages(pages, completeness))
     return flat if with_variant else flat.drop("pv")
