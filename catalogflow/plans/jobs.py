@@ -383,3 +383,26 @@ def delete_stale(spark: SparkSession, d: str) -> DataFrame:
     path = work_catalog(spark, d)
     Y.delete_stale(spark, path, _plan(spark, d)[1].stale)
     return C.read_catalog(spark, path)
+
+
+# ------------------------------------------------------------------ vector similarity
+
+def _vector_candidates(spark: SparkSession, d: str, column: str, dim: int) -> DataFrame:
+    from ..operators import similarity as V
+    return Y.checkpointed("candidates", V.candidates(products(spark, d), column, dim))
+
+
+def similar_products_exact(spark: SparkSession, d: str, k: int = 10, dim: int = 768) -> DataFrame:
+    from ..operators import similarity as V
+    return V.similar_exact(_vector_candidates(spark, d, "info_embedding", dim), k)
+
+
+def similar_products_approx(spark: SparkSession, d: str, k: int = 10, dim: int = 768) -> DataFrame:
+    from ..operators import similarity as V
+    return V.similar_approx(_vector_candidates(spark, d, "info_embedding", dim), k)
+
+
+def near_duplicate_products(spark: SparkSession, d: str, threshold: float = 0.99,
+                            dim: int = 768) -> DataFrame:
+    from ..operators import similarity as V
+    return V.near_duplicates(_vector_candidates(spark, d, "image_embedding", dim), threshold)
