@@ -406,3 +406,22 @@ def near_duplicate_products(spark: SparkSession, d: str, threshold: float = 0.99
                             dim: int = 768) -> DataFrame:
     from ..operators import similarity as V
     return V.near_duplicates(_vector_candidates(spark, d, "image_embedding", dim), threshold)
+
+
+# ------------------------------------------------------------------ landing
+
+def feed_landing(spark: SparkSession, d: str, run_at=Y.DEFAULT_RUN_TS) -> DataFrame:
+    """Crawl every store of ``stores`` over HTTP and land every attempt."""
+    from ..sources.landing import land_feeds
+    out = new_work_dir(spark, "feed-landing")
+    C.write_table(land_feeds(read_table(spark, d, "stores"), run_at, pause=0.5), out)
+    return spark.read.parquet(out)
+
+
+def image_landing(spark: SparkSession, d: str) -> DataFrame:
+    """Download the primary images of today's eligible new products."""
+    from ..sources.landing import land_images
+    eligible = _eligible(spark, d).where("eligible").select(F.col("image_url").alias("url"))
+    out = new_work_dir(spark, "image-landing")
+    C.write_table(land_images(eligible), out)
+    return spark.read.parquet(out)
