@@ -425,3 +425,8 @@ def image_landing(spark: SparkSession, d: str) -> DataFrame:
     out = new_work_dir(spark, "image-landing")
     C.write_table(land_images(eligible), out)
     return spark.read.parquet(out)
+
+
+def align_schemas(spark: SparkSession, d: str) -> DataFrame:
+    from ..operators.align import align_schemas as align
+    return align(_flat_all(spark, d))

@@ -135,3 +135,21 @@ def test_validate_feed_pages_reasons(spark, tables, name):
                       for r in got)
     want_keys = sorted(w[:7] for w in want)
     assert got_keys == want_keys
+
+
+def test_align_schemas(spark, tables):
+    m = model(tables)
+    keys = {}
+    for r in m.flat:
+        if isinstance(r["element"], dict):
+            keys.setdefault((r["source"], r["run_at"]), set()).update(r["element"])
+    got = rows_by(jobs.align_schemas(spark, tables))
+    for r in m.flat:
+        if not isinstance(r["element"], dict):
+            assert _k(r) not in got
+            continue
+        rec = json.loads(got[_k(r)]["record"])
+        want_keys = sorted(keys[(r["source"], r["run_at"])])
+        assert list(rec) == want_keys
+        for k in want_keys:
+            assert rec[k] == r["element"].get(k)
