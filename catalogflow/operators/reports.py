@@ -104,3 +104,39 @@ def image_host_load(eligible: DataFrame) -> DataFrame:
     return (eligible.select(host.alias("host"), "image_url")
             .groupBy("host").agg(F.count_distinct("image_url").alias("urls"),
                                  F.count(F.lit(1)).alias("products")))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what each catalog report returns; tests compare the Spark reports with it.
+
+STORE_CATALOG_STATS_SQL = """
+SELECT source, count(*) AS rows,
+       count(*) FILTER (WHERE image_url <> '') AS with_image,
+       count(price) AS with_price, count(sale) AS on_sale,
+       count(image_embedding) AS with_image_vector, count(info_embedding) AS with_text_vector,
+       min(created_at) AS oldest, max(created_at) AS newest
+FROM products GROUP BY source
+"""
+
+CATEGORY_COUNTS_SQL = """
+WITH items AS (
+  SELECT DISTINCT id, source, unnest(string_split(category, ', ')) AS item,
+         sale IS NOT NULL AS on_sale
+  FROM products WHERE category IS NOT NULL)
+SELECT source, item, count(*) AS products, count(*) FILTER (WHERE on_sale) AS on_sale,
+       (count(*) FILTER (WHERE on_sale))::DOUBLE / count(*) AS sale_share
+FROM items GROUP BY source, item
+"""
+
+EMBEDDING_HEALTH_SQL = """
+SELECT source, count(*) AS rows,
+  count(*) FILTER (WHERE image_embedding IS NULL) AS null_image,
+  count(*) FILTER (WHERE image_embedding IS NOT NULL AND len(image_embedding) <> 768) AS bad_len_image,
+  count(*) FILTER (WHERE len(image_embedding) = 768 AND NOT list_bool_and(
+      list_transform(image_embedding, lambda x: x IS NOT NULL AND isfinite(x)))) AS non_finite_image,
+  count(*) FILTER (WHERE info_embedding IS NULL) AS null_text,
+  count(*) FILTER (WHERE info_embedding IS NOT NULL AND len(info_embedding) <> 768) AS bad_len_text,
+  count(*) FILTER (WHERE len(info_embedding) = 768 AND NOT list_bool_and(
+      list_transform(info_embedding, lambda x: x IS NOT NULL AND isfinite(x)))) AS non_finite_text
+FROM products GROUP BY source
+"""

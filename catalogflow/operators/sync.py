@@ -105,3 +105,15 @@ def url_collisions(catalog: DataFrame) -> DataFrame:
     return (catalog.groupBy("source", "product_url")
             .agg(F.count(F.lit(1)).alias("n_ids"), F.sort_array(F.collect_list("id")).alias("ids"))
             .where(F.col("n_ids") >= 2))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+
+URL_COLLISIONS_SQL = """
+SELECT source, product_url, count(*) AS n_ids, list_sort(list(id)) AS ids
+FROM products GROUP BY source, product_url HAVING count(*) >= 2
+"""
+
+TARGET_ID_SCAN_SQL = """
+SELECT source, id FROM products WHERE source IN (SELECT source FROM stores)
+"""
