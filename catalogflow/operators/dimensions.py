@@ -38,9 +38,14 @@ def taxonomy_map(taxonomy: DataFrame) -> Column:
     return F.map_from_arrays(keys, values)
 
 
+def small_side(df: DataFrame, cap: int) -> DataFrame:
+    """``df`` marked for broadcast when its row count is within ``cap``, so the
+    large side of the join is streamed in place (never shuffled by a skewed
+    key); over the cap, a plain join that AQE plans from measured sizes."""
+    n = df.limit(cap + 1).count()
+    return F.broadcast(df) if n <= cap else df
+
+
 def stores_side(stores: DataFrame) -> DataFrame:
-    """The stores table for a join on ``source``: broadcast when its row count
-    is within the cap (so the skewed product side is never shuffled by
-    source), otherwise a plain join that AQE plans at run time."""
-    n = stores.limit(MAX_BROADCAST_STORES + 1).count()
-    return F.broadcast(stores) if n <= MAX_BROADCAST_STORES else stores
+    """The stores table for a join on ``source`` (one row per store)."""
+    return small_side(stores, MAX_BROADCAST_STORES)

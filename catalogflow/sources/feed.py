@@ -74,7 +74,13 @@ def dedupe_pages(feed_pages: DataFrame) -> DataFrame:
     body). Otherwise body is null and status/fetched_at come from the latest
     attempt (ties: greatest status). Also returns ``n_products``.
     """
-    c = classify_attempts(feed_pages)
+    # The page shuffle is also the fan-out of all product-level work (JSON,
+    # HTML and price rules run per page downstream). A numbered repartition
+    # on the page key serves the aggregate (no second exchange) and keeps
+    # spark.sql.shuffle.partitions tasks even when the landed bytes are few
+    # but the per-product work is heavy.
+    n = int(feed_pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    c = classify_attempts(feed_pages.repartition(n, *PAGE_KEY))
     usable = F.col("reason") == "ok"
     best = F.max(F.struct(
         usable.alias("ok"),
@@ -128,10 +134,19 @@ def _included(pages: DataFrame, stop: DataFrame) -> DataFrame:
     return joined.where(keep).drop("stop_page", "stop_reason")
 
 
+# One row of a few dozen bytes per snapshot: two million fit any executor.
+MAX_BROADCAST_SNAPSHOTS = 2_000_000
+
+
 def included_pages(pages: DataFrame, completeness: DataFrame) -> DataFrame:
-    """The deduplicated pages that form each snapshot's feed."""
+    """The deduplicated pages that form each snapshot's feed.
+
+    The per-snapshot stop table is the broadcast side, so pages (with their
+    bodies) keep their partitioning and are never shuffled or broadcast.
+    """
+    from ..operators.dimensions import small_side
     stop = completeness.select(*SNAPSHOT_KEY, "stop_page", "stop_reason")
-    return _included(pages, stop)
+    return _included(pages, small_side(stop, MAX_BROADCAST_SNAPSHOTS))
 
 
 def flatten_pages(pages: DataFrame) -> DataFrame:

@@ -85,3 +85,33 @@ def test_blocks_do_not_change_results(spark, tables, monkeypatch):
     monkeypatch.setattr(V, "BLOCK_ROWS", 37)
     blocked = {(r.id, r.rank, r.other_id) for r in jobs.similar_products_exact(spark, tables).collect()}
     assert whole == blocked
+
+
+def test_hot_bucket_is_split_and_exact(spark, monkeypatch):
+    """Many identical vectors share every LSH bucket; with small blocks that
+    bucket is split into many tasks and the result must still be exact."""
+    rng = np.random.default_rng(5)
+    base = rng.standard_normal(16)
+    rows = [(f"dup{i:04d}", "s", base.tolist()) for i in range(600)]
+    rows += [(f"rnd{i:04d}", "s", rng.standard_normal(16).tolist()) for i in range(200)]
+    cands = spark.createDataFrame(rows, "id string, source string, vec array<double>")
+    monkeypatch.setattr(V, "BLOCK_ROWS", 50)
+    got = {}
+    for r in V.similar_approx(cands, k=4).collect():
+        got.setdefault(r.id, []).append((r.rank, r.other_id, r.similarity))
+    assert len(got) == len(rows)
+    dup_ids = sorted(i for i, _, _ in rows if i.startswith("dup"))
+    for i in dup_ids[:50]:
+        # Ties at similarity 1 are broken by the smaller other id.
+        want = [o for o in dup_ids if o != i][:4]
+        assert [o for _, o, _ in sorted(got[i])] == want
+        assert all(abs(s - 1.0) < 1e-9 for _, _, s in got[i])
+    assert all(len(v) == 4 for v in got.values())
+
+
+def test_signature_bits_grow_with_candidates():
+    assert V.signature_bits(0) == 0
+    assert V.signature_bits(V.BLOCK_ROWS) == 0
+    assert V.signature_bits(V.BLOCK_ROWS + 1) == 1
+    assert V.signature_bits(V.BLOCK_ROWS * 2 ** 10) == 10
+    assert V.signature_bits(10 ** 12) == V.MAX_BITS
