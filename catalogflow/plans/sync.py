@@ -306,15 +306,31 @@ def snapshot_replay(spark: SparkSession, inputs: SyncInputs, catalog_path: str,
     return results
 
 
+def _first_per_key(recs: DataFrame, key: list[str], order: list[str], reason: str):
+    """(winners, losers): one row per ``key`` with the smallest ``order``
+    (an aggregate, so copies of a hot key are combined map-side); the rows
+    that differ from their key's winner are the losers, tagged ``reason``."""
+    won = recs.groupBy(*key).agg(F.min(F.struct(*order)).alias("_w"))
+    tagged = recs.join(won, key)
+    same = F.lit(True)
+    for c in order:
+        same = same & F.col(c).eqNullSafe(F.col(f"_w.{c}"))
+    winners = tagged.where(same).drop("_w")
+    losers = tagged.where(~same).drop("_w").withColumn("reason", F.lit(reason))
+    return winners, losers
+
+
 def insert_new_only(spark: SparkSession, catalog_path: str, records: DataFrame,
                     run_dir: str | None = None) -> DataFrame:
     """Append ``records`` to the catalog, leaving every stored row untouched.
 
     A record whose id is already stored, or whose non-empty (source,
     product_url) is held by a stored row, is not inserted: it goes to the
-    ``rejects`` table of the run folder with a reason. Conflicts are decided
-    against the table as staged, so running it again adds nothing. Returns
-    the rejects.
+    ``rejects`` table of the run folder with a reason. So do records that
+    clash with each other: per id, and then per non-empty URL, the record
+    with the smallest (source, product_url, id) goes in. Conflicts are
+    decided against the table as staged, so running it again adds nothing.
+    Returns the rejects.
     """
     run_dir = run_dir or new_work_dir(spark, "insert")
     catalog = C.read_catalog(spark, catalog_path)
@@ -326,10 +342,19 @@ def insert_new_only(spark: SparkSession, catalog_path: str, records: DataFrame,
     url_clash = (rest.where(F.col("product_url") != "")
                  .join(urls, ["source", "product_url"], "left_semi")
                  .withColumn("reason", F.lit("duplicate_url")))
-    ok = rest.join(url_clash.select("id"), "id", "left_anti")
+    rest = rest.join(url_clash.select("id"), "id", "left_anti")
+    by_id, id_losers = _first_per_key(rest, ["id"], ["source", "product_url", "title"],
+                                      "duplicate_id_in_batch")
+    # Exact copies of a winner are all winners: keep one per id.
+    by_id = by_id.dropDuplicates(["id"])
+    with_url, url_losers = _first_per_key(by_id.where(F.col("product_url") != ""),
+                                          ["source", "product_url"], ["id"],
+                                          "duplicate_url_in_batch")
+    ok = with_url.unionByName(by_id.where(F.col("product_url") == ""))
     C.write_table(ok, f"{run_dir}/insert")
-    C.write_table(id_clash.unionByName(url_clash).select("source", "id", "product_url", "reason"),
-                  f"{run_dir}/rejects")
+    rejects = (id_clash.unionByName(url_clash).unionByName(id_losers).unionByName(url_losers)
+               .select("source", "id", "product_url", "reason"))
+    C.write_table(rejects, f"{run_dir}/rejects")
     C.append_rows(spark.read.parquet(f"{run_dir}/insert"), catalog_path)
     return spark.read.parquet(f"{run_dir}/rejects")
 

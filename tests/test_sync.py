@@ -132,3 +132,32 @@ def test_run_summary_counts(spark, small):
         assert r.deleted == sum(1 for v in stale.values() if v == s)
         assert r.inserted == sum(1 for n in m.new() if n["source"] == s)
         assert r.read - r.rejected - r.duplicates == sum(1 for n in m.batch() if n["source"] == s)
+
+
+def test_insert_new_only_rejects_clashes(spark, tmp_path):
+    """Invented rows: stored a1 (url u1); the call brings a clash on a stored id,
+    a clash on a stored URL, two records sharing an id, two sharing a URL, an
+    exact copy and empty-URL rows, which never clash by URL."""
+    def row(i, url, title="t"):
+        r = {n: None for n in CATALOG_NAMES}
+        r.update(id=i, source="s", product_url=url, image_url="", brand="b", title=title,
+                 gender="man", metadata="{}", second_hand=False, country="CA",
+                 created_at=RUN_TS)
+        return r
+
+    path = str(tmp_path / "catalog")
+    C.create_catalog(spark.createDataFrame([row("a1", "u1")], C.CATALOG_SCHEMA), path)
+    records = [row("a1", "u9"), row("b1", "u1"), row("c1", "u2", "x"), row("c1", "u3", "y"),
+               row("d1", "u4"), row("d2", "u4"), row("e1", "u5"), row("e1", "u5"),
+               row("f1", ""), row("f2", "")]
+    rejects = Y.insert_new_only(spark, path, spark.createDataFrame(records, C.CATALOG_SCHEMA),
+                                run_dir=str(tmp_path / "run"))
+    got = sorted((r.id, r.product_url, r.reason) for r in rejects.collect())
+    assert got == [("a1", "u9", "duplicate_id"), ("b1", "u1", "duplicate_url"),
+                   ("c1", "u3", "duplicate_id_in_batch"), ("d2", "u4", "duplicate_url_in_batch")]
+    table = sorted((r.id, r.product_url) for r in C.read_catalog(spark, path).collect())
+    assert table == [("a1", "u1"), ("c1", "u2"), ("d1", "u4"), ("e1", "u5"), ("f1", ""), ("f2", "")]
+    again = Y.insert_new_only(spark, path, spark.createDataFrame(records, C.CATALOG_SCHEMA),
+                              run_dir=str(tmp_path / "run2"))
+    assert sorted((r.id, r.product_url) for r in C.read_catalog(spark, path).collect()) == table
+    assert again.count() == len(records)
