@@ -115,3 +115,19 @@ def test_signature_bits_grow_with_candidates():
     assert V.signature_bits(V.BLOCK_ROWS + 1) == 1
     assert V.signature_bits(V.BLOCK_ROWS * 2 ** 10) == 10
     assert V.signature_bits(10 ** 12) == V.MAX_BITS
+
+
+def test_similar_approx_recall_when_bucketed(spark, tables, monkeypatch):
+    """Small blocks force several LSH buckets; the recall check must still
+    deliver at least 90% of the exact top-10 on average."""
+    monkeypatch.setattr(V, "BLOCK_ROWS", 16)
+    cands = brute_candidates(tables, "info_embedding")
+    assert V.signature_bits(len(cands)) > 0
+    want = brute_top_k(cands, 10)
+    got = {}
+    for r in jobs.similar_products_approx(spark, tables).collect():
+        got.setdefault(r.id, set()).add(r.other_id)
+    assert set(got) == set(want)
+    assert all(len(got[i]) == len(w) for i, w in want.items())
+    recall = [len(got[i] & {o for o, _ in w}) / max(1, len(w)) for i, w in want.items()]
+    assert sum(recall) / len(recall) >= 0.9
