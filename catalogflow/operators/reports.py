@@ -7,7 +7,7 @@ rows to scan but never one oversized task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import WS
@@ -97,10 +97,22 @@ def reject_reasons_report(rejects: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rejects"), F.count("id").alias("with_id"))
 
 
+# Authority of a URL (scheme optional, as in "//cdn.example/a.jpg"): user
+# info is skipped; group 1 is a bracketed IPv6 host, group 2 any other host.
+AUTHORITY_PATTERN = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^@/?#]*@)?(?:\[([^\]]*)\]|([^:/?#]*))"
+
+
+def url_host(url: Column) -> Column:
+    """Lower-case host of a URL without port or user info; NULL when it has none."""
+    ipv6 = F.regexp_extract(url, AUTHORITY_PATTERN, 1)
+    name = F.regexp_extract(url, AUTHORITY_PATTERN, 2)
+    host = F.when(ipv6 != "", ipv6).otherwise(name)
+    return F.lower(F.when(host != "", host))
+
+
 def image_host_load(eligible: DataFrame) -> DataFrame:
     """Distinct image URLs and products per lower-case host."""
-    host = F.lower(F.regexp_extract(
-        F.col("image_url"), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^@/?#]*@)?(\[[^\]]*\]|[^:/?#]*)", 1))
+    host = url_host(F.col("image_url"))
     return (eligible.select(host.alias("host"), "image_url")
             .groupBy("host").agg(F.count_distinct("image_url").alias("urls"),
                                  F.count(F.lit(1)).alias("products")))

@@ -184,3 +184,15 @@ def test_paging(spark, sizes, rows, complete):
     comp = feed.snapshot_completeness(pages).first()
     assert (comp.products, comp.complete) == (rows, complete)
     assert feed.feed_flatten(fp).count() == rows
+
+
+@pytest.mark.parametrize("url", [
+    "https://CDN.Example.com/a.jpg", "https://user:pw@cdn.example.com:8443/a.jpg",
+    "http://cdn.example.com", "//cdn.example.com/a.jpg", "https://[2001:DB8::1]:443/a.png",
+    "not a url", "/relative/a.jpg", "https://cdn.example.com?x=1", "ftp://files.example/x"])
+def test_url_host_matches_standard_parser(spark, url):
+    from urllib.parse import urlsplit
+
+    from catalogflow.operators.reports import url_host
+    got = spark.createDataFrame([(url,)], "u string").select(url_host(F.col("u"))).first()[0]
+    assert got == urlsplit(url).hostname
