@@ -62,8 +62,12 @@ def price_quantiles_approx(catalog: DataFrame, accuracy: int = 10_000) -> DataFr
 EXACT_BELOW = 1_000
 
 
-def distinct_products_approx(raw: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct ids per source (HyperLogLog++, ~0.5% standard error).
+def distinct_products_approx(raw: DataFrame, rsd: float = 0.008) -> DataFrame:
+    """Estimated distinct ids per source (HyperLogLog++, 0.8% standard error,
+    so about 99% of sources land within 2% of the exact count).
+
+    The sketch is 2^15 registers per source and partition; a tighter error
+    doubles that buffer (and the partial-aggregate shuffle) per halving.
 
     Sources whose estimate is small are recounted exactly, so counts below
     1,000 are exact; only those sources' ids take part in the exact pass.

@@ -202,8 +202,14 @@ def url_collisions(spark: SparkSession, d: str) -> DataFrame:
     return S.url_collisions(products(spark, d))
 
 
+def _latest_read(spark: SparkSession, d: str) -> DataFrame:
+    """Products read from each store's latest snapshot, with reject reasons."""
+    return Y.read_snapshots(inputs(spark, d, with_images=False))[2]
+
+
 def reject_reasons_report(spark: SparkSession, d: str) -> DataFrame:
-    return R.reject_reasons_report(_batch(spark, d).rejects)
+    read = _latest_read(spark, d).where(F.col("reason").isNotNull())
+    return R.reject_reasons_report(read.select("source", "reason", F.col("raw_id").alias("id")))
 
 
 def run_summary(spark: SparkSession, d: str) -> DataFrame:
@@ -212,7 +218,7 @@ def run_summary(spark: SparkSession, d: str) -> DataFrame:
 
 
 def distinct_products_approx(spark: SparkSession, d: str) -> DataFrame:
-    read = _batch(spark, d).products_read.where(F.col("reason").isNull())
+    read = _latest_read(spark, d).where(F.col("reason").isNull())
     return R.distinct_products_approx(read)
 
 

@@ -102,10 +102,11 @@ def read_products(flat: DataFrame) -> DataFrame:
     return c.select(*P.ROW_KEY, "product", "reason", "raw_id", *P.parsed_columns(F.col("product")))
 
 
-def build_batch(inputs: SyncInputs, runs: DataFrame | None = None, limit: int = 0,
-                stage=None) -> Batch:
-    """From landed pages to today's batch for the given snapshots (default:
-    each store's latest). ``stage(name, df)`` may materialise a step."""
+def read_snapshots(inputs: SyncInputs, runs: DataFrame | None = None, limit: int = 0,
+                   stage=None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(runs, completeness, products read) of the given snapshots (default:
+    each store's latest): every flattened product with its reject reason and
+    parsed columns, before normalisation."""
     if stage is None:
         stage = checkpointed
     if runs is None:
@@ -115,7 +116,16 @@ def build_batch(inputs: SyncInputs, runs: DataFrame | None = None, limit: int =
     completeness = feed.snapshot_completeness(pages)
     flat = feed.flatten_pages(feed.included_pages(pages, completeness))
     flat = B.limit_products(flat, limit)
-    read = stage("products_read", read_products(flat))
+    return runs, completeness, stage("products_read", read_products(flat))
+
+
+def build_batch(inputs: SyncInputs, runs: DataFrame | None = None, limit: int = 0,
+                stage=None) -> Batch:
+    """From landed pages to today's batch for the given snapshots (default:
+    each store's latest). ``stage(name, df)`` may materialise a step."""
+    if stage is None:
+        stage = checkpointed
+    runs, completeness, read = read_snapshots(inputs, runs, limit, stage)
     rejects = read.where(F.col("reason").isNotNull()).select(
         *P.ROW_KEY, F.col("raw_id").alias("id"), "reason", F.col("product").alias("raw"))
     raw = read.where(F.col("reason").isNull()).drop("product", "reason", "raw_id")
