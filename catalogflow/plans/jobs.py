@@ -287,13 +287,14 @@ def _two_latest(spark: SparkSession, d: str):
     w = Window.partitionBy("source").orderBy(F.col("run_at").desc())
     ranked = snaps.withColumn("rank", F.row_number().over(w)).where("rank <= 2")
     both = ranked.join(ranked.where("rank = 2").select("source"), "source", "left_semi")
-    b = Y.build_batch(inputs(spark, d, with_images=False), both.select("source", "run_at"))
-    return both, b
+    _, completeness, read = Y.read_snapshots(inputs(spark, d, with_images=False),
+                                             both.select("source", "run_at"))
+    return both, completeness, read
 
 
 def feed_product_churn(spark: SparkSession, d: str) -> DataFrame:
-    both, b = _two_latest(spark, d)
-    raw = b.products_read.where(F.col("reason").isNull()).select("source", "run_at", "id")
+    both, completeness, read = _two_latest(spark, d)
+    raw = read.where(F.col("reason").isNull()).select("source", "run_at", "id")
     tagged = raw.join(both, ["source", "run_at"]).select(
         "source", "id", (F.col("rank") == 2).alias("in_prev"), (F.col("rank") == 1).alias("in_last"))
     per_id = tagged.groupBy("source", "id").agg(F.max("in_prev").alias("p"), F.max("in_last").alias("l"))
@@ -301,7 +302,7 @@ def feed_product_churn(spark: SparkSession, d: str) -> DataFrame:
         F.count(F.when(F.col("l") & ~F.col("p"), 1)).alias("added"),
         F.count(F.when(F.col("p") & ~F.col("l"), 1)).alias("removed"),
         F.count(F.when(F.col("p") & F.col("l"), 1)).alias("kept"))
-    comp = b.completeness.join(both, ["source", "run_at"])
+    comp = completeness.join(both, ["source", "run_at"])
     runs = comp.groupBy("source").agg(
         F.max(F.when(F.col("rank") == 2, F.col("run_at"))).alias("prev_run"),
         F.max(F.when(F.col("rank") == 1, F.col("run_at"))).alias("last_run"),
@@ -315,8 +316,8 @@ def feed_product_churn(spark: SparkSession, d: str) -> DataFrame:
 
 
 def price_changes(spark: SparkSession, d: str) -> DataFrame:
-    both, b = _two_latest(spark, d)
-    raw = b.products_read.where(F.col("reason").isNull())
+    both, _, read = _two_latest(spark, d)
+    raw = read.where(F.col("reason").isNull())
     priced = raw.select("source", "run_at", "id", "page", "pos",
                         P.min_variant_price(F.col("variants")).alias("min_price"))
     first = (priced.groupBy("source", "run_at", "id")
