@@ -97,7 +97,7 @@ class _TextNodes(HTMLParser):
 
 
 def html_text_python(body: str | None) -> str | None:
-    """Reference implementation on one body (also used for the hard rows)."""
+    """The standard-library parser on one body (also used for the hard rows)."""
     if body is None or body == "":
         return None
     parser = _TextNodes()
