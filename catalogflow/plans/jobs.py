@@ -330,6 +330,37 @@ def price_changes(spark: SparkSession, d: str) -> DataFrame:
             .where(~F.col("old_price").eqNullSafe(F.col("new_price"))))
 
 
+def price_history(spark: SparkSession, d: str) -> DataFrame:
+    """Every change of a product's lowest price between consecutive snapshots of its store.
+
+    Each snapshot's price of an id is that of its first row in feed order (as
+    in ``price_changes``); a row per (source, id, run_at) where the id was
+    also in the store's previous snapshot and its lowest price differs from
+    there, a null counting as a value. The window is per product id, so a
+    group holds one row per run whatever the store's size.
+    """
+    fp = read_table(spark, d, "feed_pages")
+    snaps = (fp.select("source", "run_at").distinct()
+             .join(read_table(spark, d, "stores").select("source"), "source", "left_semi"))
+    _, _, read = Y.read_snapshots(inputs(spark, d, with_images=False), snaps)
+    priced = read.where(F.col("reason").isNull()).select(
+        "source", "run_at", "id", "page", "pos",
+        P.min_variant_price(F.col("variants")).alias("min_price"))
+    first = (priced.groupBy("source", "run_at", "id")
+             .agg(F.min_by(F.col("min_price"), B.feed_order()).alias("min_price")))
+    # Rank the store's runs once (one row per snapshot) so "previous" means
+    # the store's previous snapshot, not the product's previous appearance.
+    order = Window.partitionBy("source").orderBy("run_at")
+    ranked = snaps.withColumn("run_no", F.row_number().over(order))
+    per_id = Window.partitionBy("source", "id").orderBy("run_no")
+    with_prev = (first.join(ranked, ["source", "run_at"])
+                 .withColumn("prev_no", F.lag("run_no").over(per_id))
+                 .withColumn("old_price", F.lag("min_price").over(per_id)))
+    return (with_prev.where((F.col("prev_no") == F.col("run_no") - 1) &
+                            ~F.col("old_price").eqNullSafe(F.col("min_price")))
+            .select("source", "id", "run_at", "old_price", F.col("min_price").alias("new_price")))
+
+
 # ------------------------------------------------------------------ catalog-changing jobs
 
 def work_catalog(spark: SparkSession, d: str) -> str:
