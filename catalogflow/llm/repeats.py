@@ -11,8 +11,10 @@ mostly share their leader, so one row stands for about 35 of them:
 
 1. Runs of strings with one leader are compared as a whole. A run that stood
    earlier is cut; one whose leader is unique is done.
-2. Where runs share a leader but differ, passages begin or end. Only there are
-   the single strings compared.
+2. Where runs share a leader but differ, passages may begin or end. Such a run is
+   split into groups of strings by their distance from the leader. The longer
+   part that all strings of a group share is its new bucket.
+3. Only where groups still share a bucket but differ are single strings compared.
 
 Each task drops repeats among its own rows before they are shuffled, so a passage
 that a third of all documents hold is one row for each portion of text.
@@ -22,11 +24,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LENGTH, LEADER = 100, 32
+# Strings whose distances from the leader differ by less than this form a group.
+GROUP = 12
 PORTION = 1 << 20
 NO_ID = -(1 << 63)
 
@@ -40,12 +43,12 @@ def place(start: np.ndarray, size: np.ndarray | int, kind: int) -> np.ndarray:
     return start.astype(np.int64) << 33 | np.asarray(size, np.int64) << 2 | kind
 
 
-def refined(bucket: np.ndarray, step: int, family: int = 0) -> np.ndarray:
-    """Identifiers of strings longer by ``step``: of the pair of a bucket and the bucket that many offsets later."""
+def paired(bucket: np.ndarray, later: np.ndarray, family: int = 0) -> np.ndarray:
+    """The identifier of each pair of a bucket and the bucket at a later offset."""
     first, second = (np.uint64(c) for c in CONSTANTS[family])
-    out = bucket[:len(bucket) - step] * first
+    out = bucket * first
     out ^= out >> np.uint64(32)
-    out += bucket[step:]
+    out += later
     out *= second
     out ^= out >> np.uint64(29)
     return out
@@ -58,7 +61,7 @@ def buckets(data: np.ndarray, family: int = 0) -> tuple[np.ndarray, np.ndarray]:
     short = None
     while size < LENGTH:
         step = min(size, LENGTH - size)
-        now, size = refined(now, step, family), size + step
+        now, size = paired(now[:-step], now[step:], family), size + step
         short = now if size == LEADER else short
     return short, now
 
@@ -74,6 +77,11 @@ def leaders(short: np.ndarray) -> np.ndarray:
     return (low & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
 
 
+def run_name(full: np.ndarray, first: np.ndarray, last: np.ndarray, leader: np.ndarray) -> np.ndarray:
+    """The identifier of a whole run: its two ends together cover it."""
+    return paired(full[first], full[last] + (last - first << 8 | leader - first).astype(np.uint64))
+
+
 def batch_of(*columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c.astype(np.int64, copy=False)) for c in columns], names=["bucket", "string", "doc", "place"])
 
@@ -148,10 +156,8 @@ def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first, last = first[inside[first]], last[inside[first]]
             own = np.searchsorted(offsets, at + first, "right") - 1
             size = last - first + 1
-            # Both ends together cover the run, so their identifiers and distances name all of it.
-            whole = refined(np.stack([full[first], full[last] + (size << 8 | leader[first] - first).astype(np.uint64)], axis=1).ravel(), 1)[::2]
-            yield from compare(short[leader[first]].view(np.int64), whole.view(np.int64), docs[own],
-                               place(at + first - offsets[own], size, SINGLE), final=False)
+            yield from compare(short[leader[first]].view(np.int64), run_name(full, first, last, leader[first]).view(np.int64),
+                               docs[own], place(at + first - offsets[own], size, SINGLE), final=False)
 
 
 def compare_sorted(strings: bool):
@@ -178,40 +184,71 @@ def compare_sorted(strings: bool):
     return read
 
 
-def open_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reads documents with their places and gives each string of the open runs; cut places are handed on."""
-    for batch in batches:
-        docs, texts, lists = batch.column(0).to_numpy(), batch.column(1), batch.column(2)
-        counts = np.nan_to_num(pa.compute.list_value_length(lists).to_numpy(zero_copy_only=False)).astype(np.int64)
-        where, own = lists.flatten().to_numpy(), np.repeat(np.arange(len(docs)), counts)
-        done = (where & 3) == CUT
-        yield batch_of(*passed_on(docs[own[done]], where[done]))
-        where, own = where[~done], own[~done]
-        offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
-        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-        start, size = where >> 33, where >> 2 & 0x7FFFFFFF
-        fits = offsets[own] + start + size + LENGTH - 1 <= offsets[own + 1]
-        own, start, size = own[fits], start[fits], size[fits]
-        length = size + LENGTH - 1
-        total = np.r_[0, np.cumsum(length)]
-        edges = np.searchsorted(total, np.arange(0, total[-1] + PORTION, PORTION))
-        for a, b in zip(edges[:-1], np.minimum(edges[1:], len(own))):
-            if a < b:
-                inner = np.arange(total[b] - total[a]) - np.repeat(total[a:b] - total[a], length[a:b])
-                piece = data[np.repeat(offsets[own[a:b]] + start[a:b], length[a:b]) + inner]
-                ids = [buckets(piece, family)[1].view(np.int64) for family in (0, 1)]
-                is_string = (inner < np.repeat(size[a:b], length[a:b]))[:len(ids[0])]
-                at = (inner + np.repeat(start[a:b], length[a:b]))[:len(ids[0])][is_string]
-                doc = np.repeat(docs[own[a:b]], length[a:b])[:len(ids[0])][is_string]
-                first, second = (i[is_string] for i in ids)
-                order = np.lexsort((at, doc, second, first))
-                first, second, doc, at = first[order], second[order], doc[order], at[order]
-                again = np.r_[False, (first[1:] == first[:-1]) & (second[1:] == second[:-1])]
-                head = np.maximum.accumulate(np.where(again, 0, np.arange(len(at))))
-                cut = again & ((doc != doc[head]) | (at != at[head]))
-                d, s, e = merged(doc[cut], at[cut], at[cut] + LENGTH)
-                yield batch_of(*passed_on(d, place(s, e - s, CUT)))
-                yield batch_of(first[~again], second[~again], doc[~again], place(at[~again], 1, SINGLE))
+def groups_of(piece: np.ndarray, head: np.ndarray, doc: np.ndarray, start: np.ndarray, size: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The groups of each run; runs begin at ``head`` in ``piece`` and at ``start`` in their document."""
+    short, full = buckets(piece)
+    led = leaders(short)
+    leader, last = led[head], led[head + size - 1]
+    # Two texts with one id share their places; a run only counts in the text that has it.
+    own = leader == last
+    leader, head, doc, start, size = leader[own], head[own], doc[own], start[own], size[own]
+    most = leader - head
+    low, high = (most - size + 1) // GROUP, most // GROUP
+    count = high - low + 1
+    run = np.repeat(np.arange(len(head)), count)
+    group = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count) + low[run]
+    leader, head = leader[run], head[run]
+    first = leader - np.minimum(group * GROUP + GROUP - 1, most[run])
+    last = leader - np.maximum(group * GROUP, (most - size + 1)[run])
+    # Three short strings cover the part that all strings of a group share.
+    common, rest = leader - group * GROUP, LENGTH - GROUP + 1 - LEADER
+    bucket = paired(paired(short[common], short[common + rest // 2]), short[common + rest] + group.astype(np.uint64))
+    yield from compare(bucket.view(np.int64), run_name(full, first, last, leader).view(np.int64), doc[run],
+                       place(start[run] + first - head, last - first + 1, SINGLE), final=False)
+
+
+def strings_of(piece: np.ndarray, head: np.ndarray, doc: np.ndarray, start: np.ndarray, size: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The single strings of each group, named twice over so that no two share a name by chance."""
+    run = np.repeat(np.arange(len(head)), size)
+    step = np.arange(len(run)) - np.repeat(np.cumsum(size) - size, size)
+    first, second = (buckets(piece, family)[1][head[run] + step].view(np.int64) for family in (0, 1))
+    doc, at = doc[run], start[run] + step
+    order = np.lexsort((at, doc, second, first))
+    first, second, doc, at = first[order], second[order], doc[order], at[order]
+    again = np.r_[False, (first[1:] == first[:-1]) & (second[1:] == second[:-1])]
+    original = np.maximum.accumulate(np.where(again, 0, np.arange(len(at))))
+    cut = again & ((doc != doc[original]) | (at != at[original]))
+    d, s, e = merged(doc[cut], at[cut], at[cut] + LENGTH)
+    yield batch_of(*passed_on(d, place(s, e - s, CUT)))
+    yield batch_of(first[~again], second[~again], doc[~again], place(at[~again], 1, SINGLE))
+
+
+def opened(split):
+    """Reads documents with their places and splits the open ones; cut places are handed on."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, texts, lists = batch.column(0).to_numpy(), batch.column(1), batch.column(2)
+            counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            where, own = lists.flatten().to_numpy(), np.repeat(np.arange(len(docs)), counts)
+            done = (where & 3) == CUT
+            yield batch_of(*passed_on(docs[own[done]], where[done]))
+            where, own = where[~done], own[~done]
+            offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+            data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+            start, size = where >> 33, where >> 2 & 0x7FFFFFFF
+            fits = offsets[own] + start + size + LENGTH - 1 <= offsets[own + 1]
+            own, start, size = own[fits], start[fits], size[fits]
+            length = size + LENGTH - 1
+            total = np.r_[0, np.cumsum(length)]
+            edges = np.searchsorted(total, np.arange(0, total[-1] + PORTION, PORTION))
+            for a, b in zip(edges[:-1], np.minimum(edges[1:], len(own))):
+                if a < b:
+                    head = total[a:b] - total[a]
+                    inner = np.arange(total[b] - total[a]) - np.repeat(head, length[a:b])
+                    piece = data[np.repeat(offsets[own[a:b]] + start[a:b], length[a:b]) + inner]
+                    yield from split(piece, head, docs[own[a:b]], start[a:b], size[a:b])
+
+    return read
 
 
 def repeated_places(docs: DataFrame) -> DataFrame:
@@ -222,9 +259,13 @@ def repeated_places(docs: DataFrame) -> DataFrame:
     def by_document(rows: DataFrame) -> DataFrame:
         return rows.groupBy("doc").agg(F.collect_list("place").alias("places"))
 
+    def split(rows: DataFrame, how) -> DataFrame:
+        places = docs.join(by_document(rows), "doc", "left").select("doc", "text", "places")
+        return met(places.mapInArrow(opened(how), ROWS))
+
     runs = met(docs.mapInArrow(find_runs, ROWS)).mapInArrow(compare_sorted(strings=False), ROWS)
-    strings = docs.join(by_document(runs), "doc", "left").select("doc", "text", "places").mapInArrow(open_runs, ROWS)
-    return by_document(met(strings).mapInArrow(compare_sorted(strings=True), ROWS))
+    groups = split(runs, groups_of).mapInArrow(compare_sorted(strings=False), ROWS)
+    return by_document(split(groups, strings_of).mapInArrow(compare_sorted(strings=True), ROWS))
 
 
 def cut_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
