@@ -53,7 +53,9 @@ def interleaved_shards(docs: DataFrame, shards: int = 40, seed: int = 7, doc_id:
     # written once, so that counting and ranking don't read the texts again.
     rows = settled(rows.withColumn("draw", F.col("draw").bitwiseXOR(F.lit(-2**63))))
     rows = ranked(rows, ["source"], "draw_slice", by_draw, "source_rank", "source_rows")
-    rows = rows.withColumn("fraction", (F.col("source_rank") + 0.5) / F.col("source_rows"))
+    # Sources start at different points of their first step, or those of equal size would move in time.
+    start = (F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1_000)) + 0.5) / 1_000
+    rows = rows.withColumn("fraction", (F.col("source_rank") + start) / F.col("source_rows"))
     rows = rows.withColumn("fraction_slice", F.floor(F.col("fraction") * SLICES).cast("int")).withColumn("corpus", F.lit(0))
     rows = ranked(rows, ["corpus"], "fraction_slice", ["fraction", "source", *by_draw], "place", "n_rows")
     rows = rows.withColumn("shard", F.expr(f"cast(((place + 1) * {shards} - 1) div n_rows as int)"))
