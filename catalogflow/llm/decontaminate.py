@@ -7,13 +7,14 @@ document: text that merely has the same shape fails there.
 """
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from catalogflow.llm.texts import per_text
+from catalogflow.llm.texts import per_portion
 
 WORDS = 5
 LEAST_SHARE = 0.8
@@ -47,35 +48,41 @@ def template_windows(wanted: np.ndarray | None) -> Callable[[Column], Column]:
     A text of fewer words than a window is one window as a whole; one without words has none.
     """
     def start():
-        seen: dict[bytes, tuple[int, int]] = {}
+        seen: dict[bytes, int] = {}
+        known = np.empty((0, 2), np.uint64)
 
-        def one(text: str):
-            words = text.encode().translate(NOT_WORD).split()
+        def many(texts: list[str]):
+            nonlocal known
+            split = [text.encode().translate(NOT_WORD).split() for text in texts]
             if len(seen) > REMEMBERED:
                 seen.clear()
-            for word in {*words}:
-                if word not in seen:
-                    seen[word] = template(word)
-            if not words:
+                known = known[:0]
+            new = [word for word in set(chain.from_iterable(split)) if word not in seen]
+            seen.update(zip(new, range(len(seen), len(seen) + len(new))))
+            known = np.concatenate([known, np.array(list(map(template, new)), np.uint64).reshape(-1, 2)])
+            for words in split:
+                yield one(known[np.fromiter(map(seen.__getitem__, words), np.int64, len(words))])
+
+        def one(words: np.ndarray):
+            if not len(words):
                 return 0, []
-            pairs = np.array([seen[word] for word in words], np.uint64)
             size = min(WORDS, len(words))
             count = len(words) - size + 1
             hashes = np.full(count, size, np.uint64)
             for k in range(size):
-                hashes = (hashes ^ pairs[k:k + count, 0]) * np.uint64(0x9E3779B97F4A7C15)
+                hashes = (hashes ^ words[k:k + count, 0]) * np.uint64(0x9E3779B97F4A7C15)
                 hashes ^= hashes >> np.uint64(29)
             hits = np.arange(count)
             if wanted is not None:
                 bits = hashes >> np.uint64(64 - FILTER_BITS)
                 hits = np.flatnonzero(wanted[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1)
             found = hashes.view(np.int64)[hits].tolist()
-            slots = pairs[:, 1].view(np.int64)
+            slots = words[:, 1].astype(np.int64)
             return count, [{"hash": h, "at": at, "slots": slots[at:at + size].tolist()} for h, at in zip(found, hits.tolist())]
 
-        return one
+        return many
 
-    return per_text("n_windows long, windows array<struct<hash: long, at: long, slots: array<long>>>", start)
+    return per_portion("n_windows long, windows array<struct<hash: long, at: long, slots: array<long>>>", start)
 
 
 def bit_filter(windows: DataFrame) -> np.ndarray:
