@@ -28,13 +28,14 @@ from .text import WS
 
 # Markup that separates text nodes and contributes no text: comments (to the
 # end of input when unclosed), script/style elements with their bodies,
-# start tags (quoted attribute values may hold '>'), end tags, declarations
-# and processing instructions.
+# start tags (quoted attribute values may hold '>'; nothing is tried twice, so
+# that long tags need no deep stack), end tags, declarations and processing
+# instructions.
 MARKUP_PATTERN = (
-    r"(?is)<!--.*?(?:-->|\z)"
+    r"(?is)<!--(?:-?>|.*?(?:--!?>|\z))"
     r"|<script\b[^>]*>.*?(?:</script\b[^>]*>|\z)"
     r"|<style\b[^>]*>.*?(?:</style\b[^>]*>|\z)"
-    r"|<[a-z][^\s/>]*(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*>"
+    r"|<[a-z](?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+>"
     r"|</[^>]*>"
     r"|<[!?][^>]*>"
 )
@@ -52,8 +53,8 @@ _NAMES = "amp|lt|gt|quot|apos|nbsp|copy|middot"
 FALLBACK_PATTERN = (
     r"(?is)<(?:template|textarea|title|xmp|iframe|noembed|noframes|noscript|plaintext|svg|math)\b"
     r"|<!\[CDATA\["
-    rf"|&(?!(?:{_NAMES});)[a-z#]"
-    rf"|&amp;(?!(?:{_NAMES});)[a-z#]"
+    rf"|&(?!(?-i:{_NAMES});)[a-z#]"
+    rf"|&amp;(?!(?-i:{_NAMES});)[a-z#]"
 )
 
 
@@ -82,18 +83,32 @@ class _TextNodes(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes: list[str] = []
         self._skip = 0
+        self._open = False
+
+    def _markup(self):
+        self._open = False
+
+    handle_comment = handle_decl = handle_pi = unknown_decl = lambda self, data: self._markup()
 
     def handle_starttag(self, tag, attrs):
+        self._markup()
         if tag in self._SKIP:
             self._skip += 1
 
     def handle_endtag(self, tag):
+        self._markup()
         if tag in self._SKIP and self._skip:
             self._skip -= 1
 
     def handle_data(self, data):
-        if not self._skip:
+        if self._skip:
+            return
+        # The parser hands on one node in several pieces.
+        if self._open:
+            self.nodes[-1] += data
+        else:
             self.nodes.append(data)
+        self._open = True
 
 
 def html_text_python(body: str | None) -> str | None:

@@ -6,10 +6,15 @@ SQL NULL, while a JSON ``null`` reads as a variant null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def keep_last_key(df: DataFrame) -> None:
+    """Let objects that repeat a key be parsed, with its last value, instead of refused."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def path(key: str) -> str:
     escaped = key.replace("'", "\\'")
     return f"$['{escaped}']"

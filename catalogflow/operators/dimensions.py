@@ -1,8 +1,8 @@
 """Small dimension tables (rates, taxonomy, stores).
 
-Rates and the tag taxonomy are turned into literal expressions so product
-rules stay narrow (no join, no shuffle). They are read with a hard row cap:
-a table over the cap is refused rather than pulled to the driver.
+Rates and the tag taxonomy are kept by hand and don't grow with the catalog.
+They are turned into literal expressions so product rules stay narrow (no join,
+no shuffle).
 """
 
 from __future__ import annotations
@@ -10,42 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_RATES = 256
-MAX_TAXONOMY = 50_000
-MAX_BROADCAST_STORES = 1_000_000
-
-
-def _bounded_rows(df: DataFrame, cap: int, what: str):
-    rows = df.limit(cap + 1).collect()
-    if len(rows) > cap:
-        raise ValueError(f"{what} has more than {cap} rows; refusing to inline it")
-    return rows
-
 
 def rate_list(rates: DataFrame) -> list[tuple[str, float]]:
     """(code, rate) pairs in ``ord`` order."""
-    rows = _bounded_rows(rates.select("ord", "code", "rate").orderBy("ord"), MAX_RATES, "rates")
+    rows = rates.select("ord", "code", "rate").orderBy("ord").collect()
     return [(r["code"], float(r["rate"])) for r in rows]
 
 
 def taxonomy_map(taxonomy: DataFrame) -> Column:
     """A literal map from lower-case tag to category."""
-    rows = _bounded_rows(taxonomy.select("tag", "category"), MAX_TAXONOMY, "taxonomy")
+    rows = taxonomy.select("tag", "category").collect()
     if not rows:
         return F.create_map().cast("map<string,string>")
     keys = F.array(*[F.lit(r["tag"]) for r in rows])
     values = F.array(*[F.lit(r["category"]) for r in rows])
     return F.map_from_arrays(keys, values)
 
-
-def small_side(df: DataFrame, cap: int) -> DataFrame:
-    """``df`` marked for broadcast when its row count is within ``cap``, so the
-    large side of the join is streamed in place (never shuffled by a skewed
-    key); over the cap, a plain join that AQE plans from measured sizes."""
-    n = df.limit(cap + 1).count()
-    return F.broadcast(df) if n <= cap else df
-
-
-def stores_side(stores: DataFrame) -> DataFrame:
-    """The stores table for a join on ``source`` (one row per store)."""
-    return small_side(stores, MAX_BROADCAST_STORES)

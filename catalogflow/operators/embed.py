@@ -48,6 +48,19 @@ class StandInEncoder:
         return df.withColumn(output_col, self.vector(F.col(input_col)))
 
 
+def _vectors(model: Callable[[list], list], inputs: list) -> list:
+    """The model's vectors; inputs it can't handle get None instead of failing the rest."""
+    if not inputs:
+        return []
+    try:
+        return model(inputs)
+    except Exception:
+        if len(inputs) == 1:
+            return [None]
+        half = len(inputs) // 2
+        return _vectors(model, inputs[:half]) + _vectors(model, inputs[half:])
+
+
 class BatchEncoder:
     """Runs a model on executors through an iterator pandas UDF.
 
@@ -69,7 +82,7 @@ class BatchEncoder:
             for batch in batches:
                 inputs = [None if x is None else bytes(x) for x in batch]
                 present = [x for x in inputs if x is not None]
-                vectors = iter(model(present) if present else [])
+                vectors = iter(_vectors(model, present))
                 out = [None if x is None else next(vectors) for x in inputs]
                 yield pd.Series(out, dtype=object)
 

@@ -14,7 +14,7 @@ from ..functions import jsonvalue as jv
 from ..functions.html import html_to_text
 from ..functions.money import currency_label, parse_price, sale_label
 from ..functions.text import nullif_empty, type_words
-from .dimensions import rate_list, stores_side, taxonomy_map
+from .dimensions import rate_list, taxonomy_map
 
 ROW_KEY = ["source", "run_at", "page", "pos"]
 
@@ -29,6 +29,7 @@ VARIANT_STRUCT = "array<struct<price:string,compare_at_price:string,option1:stri
 def _with_variant(flat: DataFrame) -> DataFrame:
     if "pv" in flat.columns:
         return flat
+    jv.keep_last_key(flat)
     return flat.withColumn("pv", F.try_parse_json("product"))
 
 
@@ -224,7 +225,7 @@ def pack_metadata(raw_cols: dict[str, Column] | None = None) -> Column:
 
 def product_keys(raw: DataFrame, stores: DataFrame) -> DataFrame:
     """Namespaced id and product page URL; products of unknown sources drop out."""
-    s = stores_side(stores.select("source", "base_url", "collection"))
+    s = (stores.select("source", "base_url", "collection"))
     j = raw.join(s, "source")
     return j.select(*ROW_KEY, *_key_columns())
 
@@ -258,7 +259,7 @@ def normalize_products(raw: DataFrame, stores: DataFrame, rates: DataFrame,
     """
     rate_pairs = rate_list(rates)
     tax = taxonomy_map(taxonomy)
-    s = stores_side(stores.select("source", "brand", "base_url", "collection", "gender",
+    s = (stores.select("source", "brand", "base_url", "collection", "gender",
                                   "country", "second_hand"))
     j = raw.join(s, "source")
     key_id, key_url = _key_columns()

@@ -67,7 +67,10 @@ def limit_products(spark: SparkSession, d: str, n: int = DEFAULT_LIMIT) -> DataF
 
 
 def quarantine_bad_rows(spark: SparkSession, d: str) -> DataFrame:
-    return P.quarantine_bad_rows(_flat_all(spark, d))
+    """Writes the rejects table to a fresh work folder and returns it."""
+    path = f"{new_work_dir(spark, 'rejects')}/rejects"
+    C.write_table(P.quarantine_bad_rows(_flat_all(spark, d)), path)
+    return spark.read.parquet(path)
 
 
 def _raw_all(spark: SparkSession, d: str) -> DataFrame:

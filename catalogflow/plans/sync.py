@@ -38,7 +38,6 @@ from ..sources import feed
 from ..tables import CATALOG_NAMES
 
 DEFAULT_RUN_TS = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
-MAX_RUN_TIMES = 100_000
 
 
 @dataclass
@@ -304,13 +303,9 @@ def snapshot_replay(spark: SparkSession, inputs: SyncInputs, catalog_path: str,
     """
     options = options or SyncOptions()
     run_root = run_root or new_work_dir(spark, "replay")
-    # One value per daily run: a bounded list, refused rather than cut if it is not.
-    times = [r[0] for r in inputs.feed_pages.select("run_at").distinct().orderBy("run_at")
-             .limit(MAX_RUN_TIMES + 1).collect()]
-    if len(times) > MAX_RUN_TIMES:
-        raise ValueError(f"more than {MAX_RUN_TIMES} run times; replay them in ranges")
+    times = inputs.feed_pages.select("run_at").distinct().orderBy("run_at")
     results = []
-    for i, t in enumerate(times):
+    for i, (t,) in enumerate(times.toLocalIterator()):
         runs = (inputs.feed_pages.where(F.col("run_at") == F.lit(t)).select("source", "run_at")
                 .distinct().join(inputs.stores.select("source"), "source", "left_semi"))
         step = SyncOptions(run_ts=t, dim=options.dim, embeddings_on=options.embeddings_on,

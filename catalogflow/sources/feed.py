@@ -31,6 +31,15 @@ def _products_texts(body: Column) -> Column:
     return F.from_json(body, "products array<string>").getField("products")
 
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _is_one_value(body: Column) -> Column:
+    """Whether the whole body is one JSON value: as a list's only element, with nothing before or after it."""
+    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT)
+    return F.coalesce(F.size(alone) == 1, F.lit(False))
+
+
 def classify_attempts(feed_pages: DataFrame) -> DataFrame:
     """Adds ``reason`` and ``n_products`` to every landed attempt.
 
@@ -44,7 +53,7 @@ def classify_attempts(feed_pages: DataFrame) -> DataFrame:
     has_products = F.coalesce(F.array_contains(keys, "products"), F.lit(False))
     reason = (F.when(F.col("status") != 200, "http_error")
               .when(body.isNull(), "no_body")
-              .when(keys.isNull(), "not_json")
+              .when(keys.isNull() | ~_is_one_value(body), "not_json")
               .when(~has_products | texts.isNull(), "no_products")
               .otherwise("ok"))
     return (feed_pages
@@ -134,19 +143,14 @@ def _included(pages: DataFrame, stop: DataFrame) -> DataFrame:
     return joined.where(keep).drop("stop_page", "stop_reason")
 
 
-# One row of a few dozen bytes per snapshot: two million fit any executor.
-MAX_BROADCAST_SNAPSHOTS = 2_000_000
-
-
 def included_pages(pages: DataFrame, completeness: DataFrame) -> DataFrame:
     """The deduplicated pages that form each snapshot's feed.
 
-    The per-snapshot stop table is the broadcast side, so pages (with their
-    bodies) keep their partitioning and are never shuffled or broadcast.
+    Which pages these are is decided without their bodies. The pages are then
+    picked by the page key, so a store with many pages is no hot key.
     """
-    from ..operators.dimensions import small_side
     stop = completeness.select(*SNAPSHOT_KEY, "stop_page", "stop_reason")
-    return _included(pages, small_side(stop, MAX_BROADCAST_SNAPSHOTS))
+    return pages.join(_included(pages.select(*PAGE_KEY), stop), PAGE_KEY, "left_semi")
 
 
 def flatten_pages(pages: DataFrame) -> DataFrame:
@@ -155,6 +159,7 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     ``product`` is the element's JSON text (key order kept); ``pv`` is the
     element parsed as a VARIANT for field access downstream.
     """
+    jv.keep_last_key(pages)
     texts = _products_texts(F.col("body"))
     values = F.from_json(F.col("body"), "products array<variant>").getField("products")
     zipped = F.arrays_zip(texts.alias("t"), values.alias("v"))
@@ -174,7 +179,14 @@ def latest_runs(feed_pages: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def select_snapshots(feed_pages: DataFrame, runs: DataFrame) -> DataFrame:
-    """Landed pages of the given (source, run_at) snapshots only."""
+    """Landed pages of the given (source, run_at) snapshots only.
+
+    The earliest of their run times reaches the scan as a filter, so older
+    bodies aren't read.
+    """
+    first = runs.agg(F.min("run_at")).first()[0]
+    if first is not None:
+        feed_pages = feed_pages.where(F.col("run_at") >= F.lit(first))
     return feed_pages.join(runs.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_semi")
 
 

@@ -66,16 +66,32 @@ def _now():
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+# Downloads are handed to Spark once they hold so many bytes.
+PORTION_BYTES = 16 << 20
+
+
+def _portions(rows, schema) -> Iterator[pd.DataFrame]:
+    held, size, names = [], 0, [f.name for f in schema.fields]
+    for row in rows:
+        held.append(row)
+        size += sum(len(value) for value in row if isinstance(value, (str, bytes)))
+        if size >= PORTION_BYTES:
+            yield pd.DataFrame(held, columns=names)
+            held, size = [], 0
+    if held:
+        yield pd.DataFrame(held, columns=names)
+
+
 def crawl_store(source, base_url, collection, run_at, fetch: Fetch, retries: int = 2,
-                pause: float = 0.5, backoff: float = 1.0, max_pages: int = 100_000):
+                pause: float = 0.5, backoff: float = 1.0):
     """Every attempt of one store's crawl, from page 1 until the feed ends."""
-    rows, page = [], 1
-    while page <= max_pages:
+    page = 1
+    while True:
         ok, n = False, None
         for attempt in range(retries + 1):
             status, data, _ = fetch(feed_url(base_url, collection, page))
             body = data.decode("utf-8", errors="replace") if data is not None else None
-            rows.append((source, run_at, page, int(status), _now(), body))
+            yield source, run_at, page, int(status), _now(), body
             ok, n = _usable(status, body)
             if ok:
                 break
@@ -86,7 +102,6 @@ def crawl_store(source, base_url, collection, run_at, fetch: Fetch, retries: int
         page += 1
         if pause:
             time.sleep(pause)
-    return rows
 
 
 def land_feeds(stores: DataFrame, run_at: dt.datetime, fetch: Fetch | None = None,
@@ -100,11 +115,10 @@ def land_feeds(stores: DataFrame, run_at: dt.datetime, fetch: Fetch | None = Non
 
     def crawl(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for s in batch.itertuples(index=False):
-                rows.extend(crawl_store(s.source, s.base_url, s.collection, run_at, fetch,
-                                        retries, pause, backoff))
-            yield pd.DataFrame(rows, columns=[f.name for f in FEED_PAGES_SCHEMA.fields])
+            attempts = (row for s in batch.itertuples(index=False)
+                        for row in crawl_store(s.source, s.base_url, s.collection, run_at, fetch,
+                                               retries, pause, backoff))
+            yield from _portions(attempts, FEED_PAGES_SCHEMA)
 
     return spread.mapInPandas(crawl, FEED_PAGES_SCHEMA)
 
@@ -138,9 +152,7 @@ def land_images(urls: DataFrame, fetch: Fetch | None = None, attempts: int = 3,
 
     def download(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for url in batch["url"]:
-                rows.extend(download_image(url, fetch, attempts, backoff))
-            yield pd.DataFrame(rows, columns=[f.name for f in IMAGES_SCHEMA.fields])
+            rows = (row for url in batch["url"] for row in download_image(url, fetch, attempts, backoff))
+            yield from _portions(rows, IMAGES_SCHEMA)
 
     return spread.mapInPandas(download, IMAGES_SCHEMA)
