@@ -28,7 +28,7 @@ LETTER, NUMBER = "a-zªµºß-öø-ſ", "0-9²³¹¼½¾"
 PLAIN_WORDS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTER}]+|[{NUMBER}]|[^\\s{LETTER}{NUMBER}]+")
 
 # Encoded words are remembered up to this number; then a task starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 LONG_WORD = 100
 
 

@@ -25,7 +25,7 @@ UNITS = frozenset(b"""mm cm m km inch inches foot feet yard yards mile miles mg
 pound pounds ounce ounces ml l liter liters litre litres second seconds minute minutes hour hours day days week weeks month
 months year years dollar dollars euro euros cent cents percent degree degrees mph kmh watt watts volt volts joule joules""".split())
 NOT_WORD = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 FILTER_BITS = 24
 
 
