@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import jsonvalue as jv
 from ..functions.text import WS
 
 
@@ -156,3 +157,27 @@ SELECT source, count(*) AS rows,
       list_transform(info_embedding, lambda x: x IS NOT NULL AND isfinite(x)))) AS non_finite_text
 FROM products GROUP BY source
 """
+
+
+def feed_field_profile(flat: DataFrame) -> DataFrame:
+    """How often each top-level field of feed products has which JSON type, per run.
+
+    Takes flattened products with their variant ``pv``; those that are no
+    objects don't count. A product without a field that others of its run have
+    counts as "missing" there, so the counts of a field add up to all products.
+    """
+    objects = flat.where(jv.is_object(F.col("pv"))).select("run_at", "source", jv.as_object(F.col("pv")).alias("fields"))
+    total = objects.groupBy("run_at", "source").agg(F.count("*").alias("total"))
+    kind = F.schema_of_variant("value")
+    json_type = (F.when(F.col("value").isNull() | (kind == "VOID"), "null").when(kind == "BOOLEAN", "boolean")
+                 .when(kind == "STRING", "string").when(kind.startswith("ARRAY"), "array")
+                 .when(kind.startswith("OBJECT"), "object").otherwise("number"))
+    seen = (objects.select("run_at", "source", F.explode("fields").alias("field", "value"))
+            .groupBy("run_at", "source", "field", json_type.alias("json_type")).agg(F.count("*").alias("products")))
+    having = seen.groupBy("run_at", "source", "field").agg(F.sum("products").alias("having"))
+    # A row for each store and field of a run: as many as stores, times a few dozen.
+    missing = (total.join(seen.select("run_at", "field").distinct(), "run_at").join(having, ["run_at", "source", "field"], "left")
+               .select("run_at", "source", "field", F.lit("missing").alias("json_type"),
+                       (F.col("total") - F.coalesce("having", F.lit(0))).alias("products")).where("products > 0"))
+    return seen.unionByName(missing).groupBy("run_at", "field", "json_type").agg(
+        F.sum("products").alias("products"), F.count("*").alias("sources"))

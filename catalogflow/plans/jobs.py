@@ -62,6 +62,10 @@ def feed_flatten(spark: SparkSession, d: str) -> DataFrame:
     return _flat_all(spark, d).drop("pv")
 
 
+def feed_field_profile(spark: SparkSession, d: str) -> DataFrame:
+    return R.feed_field_profile(_flat_all(spark, d))
+
+
 def limit_products(spark: SparkSession, d: str, n: int = DEFAULT_LIMIT) -> DataFrame:
     return B.limit_products(_flat_all(spark, d), n).drop("pv")
 

@@ -2,12 +2,14 @@
 
 import datetime as dt
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from catalogflow.functions.html import html_to_text
 from catalogflow.operators.embed import BatchEncoder
+from catalogflow.operators.reports import feed_field_profile
 from catalogflow.sources import feed
 
 DAY = dt.datetime(2026, 3, 2)
@@ -62,3 +64,21 @@ def test_one_bad_input_gets_no_vector(spark):
     rows = spark.createDataFrame([(b"a",), (b"bad",), (b"abc",), (None,)], "x binary").coalesce(1)
     vectors = [r["v"] for r in BatchEncoder(load, dim=1).encode(rows, "x", "v").collect()]
     assert vectors == [[1.0], None, [3.0], None]
+
+
+def test_field_types_add_up(spark, data_root):
+    landed = spark.read.parquet(f"{data_root}/odd/feed_pages.parquet")
+    flat = feed.feed_flatten(landed, with_variant=True)
+    wanted, sources, total = Counter(), {}, Counter()
+    names = {type(None): "null", bool: "boolean", int: "number", float: "number", str: "string", list: "array", dict: "object"}
+    products = [(r["run_at"], r["source"], json.loads(r["product"])) for r in flat.drop("pv").collect()]
+    products = [p for p in products if isinstance(p[2], dict)]
+    fields = {(run, field) for run, _, product in products for field in product}
+    for run, source, product in products:
+        total[run] += 1
+        for field in (field for day, field in fields if day == run):
+            key = run, field, names[type(product[field])] if field in product else "missing"
+            wanted[key] += 1
+            sources.setdefault(key, set()).add(source)
+    found = {(r["run_at"], r["field"], r["json_type"]): (r["products"], r["sources"]) for r in feed_field_profile(flat).collect()}
+    assert found == {key: (count, len(sources[key])) for key, count in wanted.items()} and len(found) > 10
