@@ -175,7 +175,9 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 3, radius: int = 3,
     groups = near_duplicate_groups(docs, shingle_words, radius, doc_id, text)
     stay = groups.groupBy("group_print").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("stay"))
-    stay = stay.select(F.col("stay.doc_id").alias("_stay_id"), F.col("stay.text_hash").alias("_stay_hash"))
-    return (docs.withColumn("_hash", F.xxhash64(text))
-            .join(stay, F.col(doc_id).eqNullSafe(F.col("_stay_id")) & (F.col("_hash") == F.col("_stay_hash")), "left_semi")
-            .dropDuplicates([doc_id, "_hash"]).drop("_hash"))
+    # Rows and those that stay share plain keys, so texts are shuffled once for both the join and the repeated rows.
+    key = ["unnamed", "id", "text_hash"]
+    stay = stay.select("stay.unnamed", F.coalesce(F.col("stay.doc_id").cast("string"), F.lit("")).alias("id"), "stay.text_hash")
+    keyed = docs.select(F.struct("*").alias("row"), F.col(doc_id).isNull().alias("unnamed"),
+                        F.coalesce(F.col(doc_id).cast("string"), F.lit("")).alias("id"), F.xxhash64(text).alias("text_hash"))
+    return keyed.join(stay, key, "left_semi").dropDuplicates(key).select("row.*")
