@@ -76,6 +76,30 @@ def new_products(batch: DataFrame, surviving: DataFrame) -> DataFrame:
     return with_url.unionByName(by_id.where(F.col("product_url") == ""))
 
 
+def first_source_per_id(new: DataFrame) -> DataFrame:
+    """New rows with ids that are unique across sources: of rows sharing an id, that of the first source.
+
+    Source "a" with product "b_1" and source "a_b" with product "1" both give "a_b_1".
+    """
+    first = new.groupBy("id").agg(F.min("source").alias("source"))
+    return new.join(first, ["id", "source"], "left_semi")
+
+
+def taken_ids(batch: DataFrame, surviving: DataFrame, new: DataFrame) -> DataFrame:
+    """Batch rows that can't enter because another source's product holds their id.
+
+    The holder is a stored row that survives, or a new row of an earlier
+    source. ``id`` is the product's own id, without the source.
+    """
+    columns = ["source", "run_at", "page", "pos", F.expr("substring(id, length(source) + 2)").alias("id"),
+               F.lit("id_taken").alias("reason")]
+    stored = surviving.select(F.col("id").alias("held_id"), F.col("source").alias("holder"))
+    by_stored = batch.join(stored, (F.col("id") == F.col("held_id")) & (F.col("source") != F.col("holder")), "left_semi")
+    first = new.groupBy("id").agg(F.min("source").alias("holder"))
+    by_new = new.join(first, "id").where(F.col("source") > F.col("holder"))
+    return by_stored.select(*columns).unionByName(by_new.select(*columns))
+
+
 def relisted_products(batch: DataFrame, catalog: DataFrame, stale: DataFrame) -> DataFrame:
     """Batch rows whose URL is held by a stored row of the same source with another id."""
     b = (batch.where(F.col("product_url") != "")

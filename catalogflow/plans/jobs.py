@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 
 from ..operators import batch as B
 from ..operators import embed as E
+from ..operators import history as H
 from ..operators import products as P
 from ..operators import reports as R
 from ..operators import sync as S
+from ..operators import towers as M
 from ..sinks import catalog as C
 from ..session import new_work_dir
 from ..sources import feed
 from ..sources.images import image_fetch as resolve_images
 from ..tables import CATALOG_NAMES, read_table
 from . import sync as Y
+from . import upkeep
 
 DEFAULT_LIMIT = 5
 
@@ -163,9 +166,14 @@ def _batch(spark: SparkSession, d: str, limit: int = 0) -> Y.Batch:
     return Y.build_batch(inputs(spark, d, with_images=False), None, limit)
 
 
-def _plan(spark: SparkSession, d: str) -> tuple[Y.Batch, Y.Plan]:
+def _changes(spark: SparkSession, d: str) -> tuple[Y.Batch, Y.Plan]:
     b = _batch(spark, d)
-    plan = Y.plan_changes(b, products(spark, d), limited=False)
+    return b, Y.plan_changes(b, products(spark, d), limited=False)
+
+
+def _plan(spark: SparkSession, d: str) -> tuple[Y.Batch, Y.Plan]:
+    """As ``_changes``, for jobs that read the new products more than once."""
+    b, plan = _changes(spark, d)
     plan.new = Y.checkpointed("new", plan.new)
     return b, plan
 
@@ -188,20 +196,20 @@ def target_id_scan(spark: SparkSession, d: str, sources: list[str] | None = None
 
 
 def stale_products(spark: SparkSession, d: str) -> DataFrame:
-    return _plan(spark, d)[1].stale
+    return _changes(spark, d)[1].stale
 
 
 def empty_snapshot_guard(spark: SparkSession, d: str) -> DataFrame:
-    b, plan = _plan(spark, d)
+    _, plan = _changes(spark, d)
     return S.empty_snapshot_guard(products(spark, d), plan.keep, read_table(spark, d, "stores"))
 
 
 def new_products(spark: SparkSession, d: str) -> DataFrame:
-    return _plan(spark, d)[1].new.select(*NEW_COLUMNS)
+    return _changes(spark, d)[1].new.select(*NEW_COLUMNS)
 
 
 def relisted_products(spark: SparkSession, d: str) -> DataFrame:
-    b, plan = _plan(spark, d)
+    b, plan = _changes(spark, d)
     return S.relisted_products(b.batch, products(spark, d), plan.stale)
 
 
@@ -219,6 +227,14 @@ def reject_reasons_report(spark: SparkSession, d: str) -> DataFrame:
     return R.reject_reasons_report(read.select("source", "reason", F.col("raw_id").alias("id")))
 
 
+def sync_rejects(spark: SparkSession, d: str) -> DataFrame:
+    """Writes what today's sync sets aside to a fresh work folder and returns it."""
+    b, plan = _plan(spark, d)
+    path = f"{new_work_dir(spark, 'rejects')}/rejects"
+    C.write_table(Y.sync_rejects(b, plan.surviving, plan.new).drop("raw"), path)
+    return spark.read.parquet(path)
+
+
 def run_summary(spark: SparkSession, d: str) -> DataFrame:
     b, plan = _plan(spark, d)
     return Y.run_summary(b, plan, products(spark, d), read_table(spark, d, "stores"))
@@ -266,6 +282,23 @@ def finalize_records(spark: SparkSession, d: str, dim: int = 768,
         "id", "created_at", "image_embedding", "info_embedding")
 
 
+def embed_model_vectors(spark: SparkSession, d: str) -> DataFrame:
+    """Vectors of today's eligible new products from the image-text model in ``encoder``."""
+    image_encoder, text_encoder = M.read_towers(read_table(spark, d, "encoder"))
+    eligible = _eligible(spark, d).where("eligible")
+    texts = E.embed_texts(eligible.withColumn("info_text", P.info_text_of(eligible)), text_encoder)
+    urls = eligible.select(F.col("image_url").alias("url")).distinct()
+    pictures = read_table(spark, d, "pictures").join(urls, "url", "left_semi")
+    vectors = image_encoder.encode(pictures, "content", "image_embedding").select("url", "image_embedding")
+    return (eligible.select("id", F.col("image_url").alias("url")).join(vectors, "url", "left")
+            .join(texts, "id").select("id", "image_embedding", "info_embedding"))
+
+
+def suggest_categories(spark: SparkSession, d: str) -> DataFrame:
+    _, text_encoder = M.read_towers(read_table(spark, d, "encoder"))
+    return M.suggest_categories(products(spark, d), read_table(spark, d, "taxonomy"), text_encoder)
+
+
 # ------------------------------------------------------------------ catalog reports
 
 def store_catalog_stats(spark: SparkSession, d: str) -> DataFrame:
@@ -368,6 +401,16 @@ def price_history(spark: SparkSession, d: str) -> DataFrame:
             .select("source", "id", "run_at", "old_price", F.col("min_price").alias("new_price")))
 
 
+def product_versions(spark: SparkSession, d: str) -> DataFrame:
+    i = inputs(spark, d, with_images=False)
+    landed = (i.feed_pages.select("source", "run_at").distinct()
+              .join(i.stores.select("source"), "source", "left_semi"))
+    _, completeness, read = Y.read_snapshots(i, landed)
+    good = read.where(F.col("reason").isNull()).drop("product", "reason", "raw_id")
+    rejects = read.where(F.col("reason").isNotNull()).select("source", "run_at", F.col("raw_id").alias("id"))
+    return H.product_versions(P.normalize_products(good, i.stores, i.rates, i.taxonomy), rejects, completeness)
+
+
 # ------------------------------------------------------------------ catalog-changing jobs
 
 def work_catalog(spark: SparkSession, d: str) -> str:
@@ -426,7 +469,21 @@ def insert_new_only(spark: SparkSession, d: str) -> DataFrame:
 
 def delete_stale(spark: SparkSession, d: str) -> DataFrame:
     path = work_catalog(spark, d)
-    Y.delete_stale(spark, path, _plan(spark, d)[1].stale)
+    Y.delete_stale(spark, path, _changes(spark, d)[1].stale)
+    return C.read_catalog(spark, path)
+
+
+def backfill_embeddings(spark: SparkSession, d: str) -> DataFrame:
+    path = work_catalog(spark, d)
+    upkeep.backfill_embeddings(spark, path, read_table(spark, d, "pictures"),
+                               *M.read_towers(read_table(spark, d, "encoder")))
+    return C.read_catalog(spark, path)
+
+
+def refresh_stored_products(spark: SparkSession, d: str) -> DataFrame:
+    path = work_catalog(spark, d)
+    upkeep.refresh_stored_products(spark, path, _batch(spark, d).batch, read_table(spark, d, "images"),
+                                   E.StandInEncoder())
     return C.read_catalog(spark, path)
 
 

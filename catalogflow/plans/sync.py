@@ -142,6 +142,11 @@ def plan_changes(b: Batch, catalog: DataFrame, limited: bool) -> Plan:
     return Plan(keep, permits, stale, surviving, new)
 
 
+def sync_rejects(b: Batch, surviving: DataFrame, new: DataFrame) -> DataFrame:
+    """All that a sync sets aside: products that can't be transformed, and those whose id is taken."""
+    return b.rejects.unionByName(S.taken_ids(b.batch, surviving, new), allowMissingColumns=True)
+
+
 def new_records(new: DataFrame, images: DataFrame | None, options: SyncOptions) -> DataFrame:
     """New rows with their vectors and run stamp, in catalog column order.
 
@@ -253,9 +258,11 @@ def _stage(spark, inputs, catalog_path, options, run_dir, runs) -> None:
     plan = plan_changes(b, catalog, limited=options.limit > 0)
     stale = stage("stale", plan.stale)
     permits = stage("permits", plan.permits)
-    new = stage("new_records", new_records(stage("new", plan.new), inputs.images, options))
-    C.write_table(b.rejects, f"{run_dir}/rejects")
-    plan = Plan(plan.keep, permits, stale, S.survivors(catalog, stale), new)
+    surviving = S.survivors(catalog, stale)
+    planned = stage("new", plan.new)
+    new = stage("new_records", new_records(S.first_source_per_id(planned), inputs.images, options))
+    C.write_table(sync_rejects(b, surviving, planned), f"{run_dir}/rejects")
+    plan = Plan(plan.keep, permits, stale, surviving, new)
     C.write_table(run_summary(b, plan, catalog, inputs.stores), f"{run_dir}/run_summary")
     # Sources with deletions get their partition rewritten: survivors plus new rows.
     deleting = stale.select("source").distinct()
@@ -289,7 +296,7 @@ def dry_run(inputs: SyncInputs, catalog: DataFrame, limit: int = 0) -> DataFrame
         raise ValueError(f"limit must be 0 (no limit) or positive, got {limit}")
     b = build_batch(inputs, None, limit)
     plan = plan_changes(b, catalog, limited=limit > 0)
-    inserts = plan.new.select("source", "id", F.lit("insert").alias("action"))
+    inserts = S.first_source_per_id(plan.new).select("source", "id", F.lit("insert").alias("action"))
     deletes = plan.stale.select("source", "id", F.lit("delete").alias("action"))
     return inserts.unionByName(deletes)
 
