@@ -125,10 +125,16 @@ def target_id_scan(catalog: DataFrame, sources: DataFrame | list[str]) -> DataFr
 
 
 def url_collisions(catalog: DataFrame) -> DataFrame:
-    """(source, product_url) groups held by two or more stored rows."""
-    return (catalog.groupBy("source", "product_url")
-            .agg(F.count(F.lit(1)).alias("n_ids"), F.sort_array(F.collect_list("id")).alias("ids"))
-            .where(F.col("n_ids") >= 2))
+    """(source, product_url) groups held by two or more stored rows.
+
+    Groups are counted first, so ids are gathered only for URLs that are shared.
+    """
+    shared = (catalog.groupBy(F.col("source").alias("_source"), F.col("product_url").alias("_url"))
+              .count().where("count >= 2"))
+    rows = catalog.join(shared, F.col("source").eqNullSafe(F.col("_source"))
+                        & F.col("product_url").eqNullSafe(F.col("_url")), "left_semi")
+    return (rows.groupBy("source", "product_url")
+            .agg(F.count(F.lit(1)).alias("n_ids"), F.sort_array(F.collect_list("id")).alias("ids")))
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names).

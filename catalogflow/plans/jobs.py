@@ -54,7 +54,9 @@ def validate_feed_pages(spark: SparkSession, d: str) -> DataFrame:
 
 
 def snapshot_completeness(spark: SparkSession, d: str) -> DataFrame:
-    return feed.snapshot_completeness(feed.dedupe_pages(read_table(spark, d, "feed_pages")))
+    # The scan reads the chosen pages several times, but never their bodies.
+    pages = feed.dedupe_pages(read_table(spark, d, "feed_pages")).drop("body")
+    return feed.snapshot_completeness(feed.materialize(pages))
 
 
 def _flat_all(spark: SparkSession, d: str) -> DataFrame:

@@ -164,7 +164,9 @@ def new_records(new: DataFrame, images: DataFrame | None, options: SyncOptions)
         resolved = E.image_fetch(images.join(urls, "url", "left_semi")).select("url", "content")
         vectors = encoder.encode(resolved, "content", "image_embedding").select(
             F.col("url").alias("_url"), "image_embedding")
-        rows = rows.join(vectors, F.col("eligible") & (F.col("image_url") == F.col("_url")), "left")
+        # Rows without an image URL would all meet in one key of the join.
+        rows = (rows.where("eligible").join(vectors, F.col("image_url") == F.col("_url"), "left").drop("_url")
+                .unionByName(rows.where("not eligible").withColumn("image_embedding", F.lit(None).cast(E.VECTOR))))
     else:
         rows = rows.withColumn("image_embedding", F.lit(None).cast(E.VECTOR))
     dim = options.dim

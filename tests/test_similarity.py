@@ -114,7 +114,7 @@ def test_signature_bits_grow_with_candidates():
     assert V.signature_bits(V.BLOCK_ROWS) == 0
     assert V.signature_bits(V.BLOCK_ROWS + 1) == 1
     assert V.signature_bits(V.BLOCK_ROWS * 2 ** 10) == 10
-    assert V.signature_bits(10 ** 12) == V.MAX_BITS
+    assert V.signature_bits(10 ** 12) == 29
 
 
 def test_similar_approx_recall_when_bucketed(spark, tables, monkeypatch):

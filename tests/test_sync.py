@@ -1,5 +1,6 @@
 """Catalog sync: results, laws and variants on whole tables."""
 
+import copy
 import datetime as dt
 import hashlib
 import os
@@ -12,7 +13,7 @@ from catalogflow.plans import sync as Y
 from catalogflow.sinks import catalog as C
 from catalogflow.tables import CATALOG_NAMES
 
-from .model import Model, info_text
+from .model import Model, info_text, load, reject_id
 
 RUN_TS = dt.datetime(2026, 3, 2)
 
@@ -27,6 +28,18 @@ def model(tables):
     return Model(tables)
 
 
+@lru_cache(maxsize=None)
+def images(tables):
+    return load(tables, "images")
+
+
+def with_snapshots(m, runs, products):
+    """The model as it is when ``runs`` (source to run time) are the latest snapshots and ``products`` are stored."""
+    step = copy.copy(m)
+    step.latest, step.products = lambda: runs, products
+    return step
+
+
 def by_id(df):
     return {r["id"]: r.asDict(recursive=True) for r in df.collect()}
 
@@ -36,6 +49,13 @@ def stand_in(data: bytes, dim=768):
     return [d[i % 16] / 256 for i in range(dim)]
 
 
+def image_vector(tables, url):
+    """The stand-in vector of the first good download attempt of a URL, if there is one."""
+    good = [r for r in images(tables) if r["url"] == url and r["status"] == 200 and r["content"] is not None
+            and r["attempt"] in (1, 2, 3) and r["content"].startswith((b"\xff\xd8\xff", b"\x89PNG\r\n\x1a\n"))]
+    return stand_in(min(good, key=lambda r: (r["attempt"], r["fetched_at"]))["content"]) if good else None
+
+
 def test_catalog_sync_result(spark, small):
     m = model(small)
     got = by_id(jobs.catalog_sync(spark, small))
@@ -53,6 +73,7 @@ def test_catalog_sync_result(spark, small):
         if n["image_url"] == "":
             assert g["image_embedding"] is None and g["info_embedding"] is None
         else:
+            assert g["image_embedding"] == image_vector(small, n["image_url"])
             text = info_text(n)[:500]
             assert g["info_embedding"] == (stand_in(text.encode()) if text.strip() else None)
 
@@ -89,7 +110,15 @@ def test_commit_repeated_after_partial_commit(spark, small):
 def test_limited_run_never_deletes(spark, small):
     m = model(small)
     got = by_id(jobs.catalog_sync_limited(spark, small, limit=3))
-    assert {p["id"] for p in m.products} <= set(got)
+    first, limited = {}, copy.copy(m)
+    for r in sorted(m.flat, key=lambda r: (r["page"], r["pos"])):
+        kept = first.setdefault((r["source"], r["run_at"]), [])
+        if len(kept) < 3:
+            kept.append((r["page"], r["pos"]))
+    limited.normalized = [n for n in m.normalized if (n["page"], n["pos"]) in first[n["source"], n["run_at"]]]
+    limited.stale = dict
+    assert limited.new()
+    assert set(got) == {p["id"] for p in m.products} | {n["id"] for n in limited.new()}
     with pytest.raises(ValueError):
         jobs.catalog_sync_limited(spark, small, limit=-1)
 
@@ -115,8 +144,24 @@ def test_delete_stale_and_insert_new_only(spark, small):
     after_delete = by_id(jobs.delete_stale(spark, small))
     assert set(after_delete) == {p["id"] for p in m.products} - set(m.stale())
     after_insert = by_id(jobs.insert_new_only(spark, small))
-    assert {p["id"] for p in m.products} <= set(after_insert)
-    assert set(after_insert) - {p["id"] for p in m.products} <= {n["id"] for n in m.new()}
+    # Stale rows are still there, so a product relisted under a new id clashes with its old row's URL.
+    urls = {(p["source"], p["product_url"]) for p in m.products if p["product_url"]}
+    entering = {n["id"] for n in m.new() if (n["source"], n["product_url"]) not in urls}
+    assert entering
+    assert set(after_insert) == {p["id"] for p in m.products} | entering
+
+
+def test_snapshot_replay(spark, small):
+    m = model(small)
+    stored = {p["id"]: (p["source"], p["product_url"], p["title"], p["created_at"]) for p in m.products}
+    for t in sorted({r["run_at"] for r in m.feed_pages}):
+        runs = {r["source"]: t for r in m.feed_pages if r["run_at"] == t and r["source"] in m.stores}
+        step = with_snapshots(m, runs, [{"id": i, "source": v[0], "product_url": v[1]} for i, v in stored.items()])
+        new, stale = step.new(), step.stale()
+        stored = {i: v for i, v in stored.items() if i not in stale}
+        stored |= {n["id"]: (n["source"], n["product_url"], n["title"], t) for n in new}
+    got = {r.id: (r.source, r.product_url, r.title, r.created_at) for r in jobs.snapshot_replay(spark, small).collect()}
+    assert got == stored
 
 
 def test_catalog_columns(spark, small):
@@ -131,6 +176,12 @@ def test_run_summary_counts(spark, small):
     for s, r in rows.items():
         assert r.deleted == sum(1 for v in stale.values() if v == s)
         assert r.inserted == sum(1 for n in m.new() if n["source"] == s)
+        assert r.kept == sum(1 for p in m.products if p["source"] == s) - r.deleted
+        assert r.run_at == m.latest().get(s)
+        bad = [reject_id(x["element"]) for x in m.latest_rejects() if x["source"] == s]
+        incomplete = r.run_at and (None in bad or not m.completeness[s, r.run_at]["complete"])
+        in_batch = any(n["source"] == s for n in m.batch())
+        assert r.status == ("no_feed" if not r.run_at else "incomplete" if incomplete else "ok" if in_batch else "empty")
         assert r.read - r.rejected - r.duplicates == sum(1 for n in m.batch() if n["source"] == s)
 
 
