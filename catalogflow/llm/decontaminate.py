@@ -7,7 +7,7 @@ document: text that merely has the same shape fails there.
 """
 
 from collections.abc import Callable
-from itertools import chain
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -42,26 +42,33 @@ def template(word: bytes) -> tuple[int, int]:
     return xxh64_intdigest(lower, 0), 0
 
 
+class WordNumbers(dict[bytes, int]):
+    """Numbers words from 0 in the order in which they are first looked up."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 def template_windows(wanted: np.ndarray | None) -> Callable[[Column], Column]:
     """A column function that lists a text's windows; ``wanted`` is a bit filter that leaves most others out.
 
     A text of fewer words than a window is one window as a whole; one without words has none.
     """
     def start():
-        seen: dict[bytes, int] = {}
+        seen = WordNumbers()
         known = np.empty((0, 2), np.uint64)
 
         def many(texts: list[str]):
             nonlocal known
-            split = [text.encode().translate(NOT_WORD).split() for text in texts]
             if len(seen) > REMEMBERED:
                 seen.clear()
                 known = known[:0]
-            new = [word for word in set(chain.from_iterable(split)) if word not in seen]
-            seen.update(zip(new, range(len(seen), len(seen) + len(new))))
+            numbered = [np.fromiter(map(seen.__getitem__, text.encode().translate(NOT_WORD).split()), np.int32) for text in texts]
+            new = islice(seen, len(known), None)
             known = np.concatenate([known, np.array(list(map(template, new)), np.uint64).reshape(-1, 2)])
-            for words in split:
-                yield one(known[np.fromiter(map(seen.__getitem__, words), np.int64, len(words))])
+            for numbers in numbered:
+                yield one(known[numbers])
 
         def one(words: np.ndarray):
             if not len(words):
