@@ -41,9 +41,10 @@ def per_portion(returns: str, start: Callable[[], Callable[[list[str]], Iterable
 
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         many = start()
+        # Results leave portion by portion, so a task never holds those of a whole batch.
         for batch in batches:
-            done = [pa.array([dict(zip(names, row)) for row in many(texts)], type=kind) for texts in portions(batch)]
-            yield pa.concat_arrays(done) if done else pa.array([], type=kind)
+            for texts in portions(batch):
+                yield pa.array([dict(zip(names, row)) for row in many(texts)], type=kind)
 
     return F.arrow_udf(read, schema)
 
