@@ -109,20 +109,30 @@ def test_hot_bucket_is_split_and_exact(spark, monkeypatch):
     assert all(len(v) == 4 for v in got.values())
 
 
-def test_signature_bits_grow_with_candidates():
-    assert V.signature_bits(0) == 0
-    assert V.signature_bits(V.BLOCK_ROWS) == 0
-    assert V.signature_bits(V.BLOCK_ROWS + 1) == 1
-    assert V.signature_bits(V.BLOCK_ROWS * 2 ** 10) == 10
-    assert V.signature_bits(10 ** 12) == 29
+def test_clustered_vectors_are_searched_in_buckets(spark, monkeypatch):
+    """Neighbours far closer than other rows allow long signatures, at any catalog size."""
+    rng = np.random.default_rng(8)
+    centres = rng.standard_normal((30, 24))
+    rows = [(f"{c:02d}-{i:02d}", "s", (centres[c] + 0.02 * rng.standard_normal(24)).tolist())
+            for c in range(30) for i in range(12)]
+    cands = spark.createDataFrame(rows, "id string, source string, vec array<double>")
+    chosen = []
+    measure = V.bits_that_hold
+    monkeypatch.setattr(V, "bits_that_hold", lambda *a: chosen.append(measure(*a)) or chosen[-1])
+    got = {}
+    for r in V.similar_approx(cands, k=5).collect():
+        got.setdefault(r.id, set()).add(r.other_id)
+    assert chosen[0] >= 5
+    want = brute_top_k([(i, s, np.asarray(v)) for i, s, v in rows], 5)
+    assert all(len(got[i]) == 5 for i in want)
+    assert np.mean([len(got[i] & {o for o, _ in w}) / 5 for i, w in want.items()]) >= 0.9
 
 
-def test_similar_approx_recall_when_bucketed(spark, tables, monkeypatch):
-    """Small blocks force several LSH buckets; the recall check must still
-    deliver at least 90% of the exact top-10 on average."""
+def test_similar_approx_recall_in_small_blocks(spark, tables, monkeypatch):
+    """With buckets split into small blocks, at least 90% of the exact top-10
+    must still be found on average."""
     monkeypatch.setattr(V, "BLOCK_ROWS", 16)
     cands = brute_candidates(tables, "info_embedding")
-    assert V.signature_bits(len(cands)) > 0
     want = brute_top_k(cands, 10)
     got = {}
     for r in jobs.similar_products_approx(spark, tables).collect():
