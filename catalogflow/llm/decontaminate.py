@@ -3,7 +3,9 @@
 Numbers, names and units become typed placeholders, so that a re-parameterised
 question has the same template. Windows of template words are joined by hash.
 What stood in the placeholders must then map one to one between question and
-document: text that merely has the same shape fails there.
+document: text that merely has the same shape fails there. Names are told by
+their capitals, so texts are also compared with names as plain words: a copy in
+other letter case is found if it keeps the names.
 """
 
 from collections.abc import Callable
@@ -27,19 +29,24 @@ months year years dollar dollars euro euros cent cents percent degree degrees mp
 NOT_WORD = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 REMEMBERED = 150_000
 FILTER_BITS = 24
+# Codes up to this one are placeholders.
+PLACEHOLDERS = 7
 
 
-def template(word: bytes) -> tuple[int, int]:
-    """The hash of a word's place in the template and, for placeholders, of what stands there (else 0)."""
-    lower = word.lower()
-    value = xxh64_intdigest(lower, 1) | 1
+def template(word: bytes) -> tuple[int, int, int]:
+    """The word's codes with numbers, units and names as placeholders, with numbers and units only, and in full.
+
+    Letter case tells names from other words, but is no part of a code.
+    """
+    folded = word.decode().casefold().encode()
+    value = xxh64_intdigest(folded, 1) | PLACEHOLDERS
     if any(48 <= c <= 57 for c in word):
-        return 3, value
-    if lower in UNITS:
-        return 5, value
+        return 3, 3, value
+    if folded in UNITS:
+        return 5, 5, value
     if word[:1].isupper() and not word[1:].isupper() or word[0] == 0xC3 and 0x80 <= word[1] <= 0x9E:
-        return 7, value
-    return xxh64_intdigest(lower, 0), 0
+        return 7, value, value
+    return value, value, value
 
 
 class WordNumbers(dict[bytes, int]):
@@ -53,43 +60,54 @@ class WordNumbers(dict[bytes, int]):
 def template_windows(wanted: np.ndarray | None) -> Callable[[Column], Column]:
     """A column function that lists a text's windows; ``wanted`` is a bit filter that leaves most others out.
 
+    Every window is listed in two readings: with placeholders for names (0) and
+    without them (1), as names can't be told in a text in capitals or lower case.
     A text of fewer words than a window is one window as a whole; one without words has none.
     """
     def start():
         seen = WordNumbers()
-        known = np.empty((0, 2), np.uint64)
+        known = np.empty((3, 0), np.uint64)
 
         def many(texts: list[str]):
             nonlocal known
             if len(seen) > REMEMBERED:
                 seen.clear()
-                known = known[:0]
+                known = known[:, :0]
             numbered = [np.fromiter(map(seen.__getitem__, text.encode().translate(NOT_WORD).split()), np.int32) for text in texts]
-            new = islice(seen, len(known), None)
-            known = np.concatenate([known, np.array(list(map(template, new)), np.uint64).reshape(-1, 2)])
-            for numbers in numbered:
-                yield one(known[numbers])
-
-        def one(words: np.ndarray):
-            if not len(words):
-                return 0, []
-            size = min(WORDS, len(words))
-            count = len(words) - size + 1
-            hashes = np.full(count, size, np.uint64)
-            for k in range(size):
-                hashes = (hashes ^ words[k:k + count, 0]) * np.uint64(0x9E3779B97F4A7C15)
-                hashes ^= hashes >> np.uint64(29)
-            hits = np.arange(count)
-            if wanted is not None:
-                bits = hashes >> np.uint64(64 - FILTER_BITS)
-                hits = np.flatnonzero(wanted[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1)
-            found = hashes.view(np.int64)[hits].tolist()
-            slots = words[:, 1].astype(np.int64)
-            return count, [{"hash": h, "at": at, "slots": slots[at:at + size].tolist()} for h, at in zip(found, hits.tolist())]
+            new = islice(seen, known.shape[1], None)
+            known = np.hstack([known, np.array(list(map(template, new)), np.uint64).reshape(-1, 3).T])
+            sizes = np.array(list(map(len, numbered)))
+            ends = np.cumsum(sizes)
+            numbers = np.concatenate(numbered)
+            codes = [column[numbers] for column in known]
+            left = np.repeat(ends, sizes) - np.arange(len(numbers))
+            listed = [[] for _ in texts]
+
+            def add(reading: int, size: int, starts: np.ndarray) -> None:
+                hashes = np.full(len(starts), 8 * reading + size, np.uint64)
+                for k in range(size):
+                    hashes = (hashes ^ codes[reading][starts + k]) * np.uint64(0x9E3779B97F4A7C15)
+                    hashes ^= hashes >> np.uint64(29)
+                if wanted is not None:
+                    bits = hashes >> np.uint64(64 - FILTER_BITS)
+                    hits = np.flatnonzero(wanted[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1)
+                    hashes, starts = hashes[hits], starts[hits]
+                owners = np.searchsorted(ends, starts, "right")
+                for h, at, owner in zip(hashes.view(np.int64).tolist(), starts.tolist(), owners.tolist()):
+                    typed, full = codes[reading][at:at + size], codes[2][at:at + size]
+                    slots = np.where(typed <= PLACEHOLDERS, full, 0).view(np.int64).tolist()
+                    listed[owner].append({"hash": h, "reading": reading, "at": at - int(ends[owner] - sizes[owner]), "slots": slots})
+
+            whole = {size: (ends - size)[sizes == size] for size in range(1, WORDS)}
+            for reading in (0, 1):
+                add(reading, WORDS, np.flatnonzero(left >= WORDS))
+                for size, starts in whole.items():
+                    add(reading, size, starts)
+            return [(max(size - WORDS + 1, min(size, 1)), windows) for size, windows in zip(sizes.tolist(), listed)]
 
         return many
 
-    return per_portion("n_windows long, windows array<struct<hash: long, at: long, slots: array<long>>>", start)
+    return per_portion("n_windows long, windows array<struct<hash: long, reading: int, at: long, slots: array<long>>>", start)
 
 
 def bit_filter(windows: DataFrame) -> np.ndarray:
@@ -111,22 +129,23 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     """
     items = benchmark.select("item_id", template_windows(None)(benchmark["text"]).alias("w"))
     items = items.select("item_id", F.col("w.n_windows").alias("n_windows"), F.explode("w.windows").alias("i")).select(
-        "item_id", "n_windows", F.col("i.hash").alias("hash"), F.col("i.at").alias("item_at"), F.col("i.slots").alias("item_slots")).distinct()
+        "item_id", "n_windows", F.col("i.hash").alias("hash"), F.col("i.reading").alias("reading"), F.col("i.at").alias("item_at"), F.col("i.slots").alias("item_slots")).distinct()
     hits = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), template_windows(bit_filter(items))(docs["text"])["windows"].alias("w"))
     hits = hits.select("doc_id", "text_hash", F.explode("w").alias("d")).select(
         "doc_id", "text_hash", F.col("d.hash").alias("hash"), F.col("d.at").alias("doc_at"), F.col("d.slots").alias("doc_slots"))
     pairs = F.filter(F.arrays_zip("item_slots", "doc_slots"), lambda p: p["item_slots"] != 0)
     lines = hits.join(items, "hash").groupBy(
-        "doc_id", "text_hash", "item_id", "n_windows", (F.col("doc_at") - F.col("item_at")).alias("line")).agg(
+        "doc_id", "text_hash", "item_id", "n_windows", "reading", (F.col("doc_at") - F.col("item_at")).alias("line")).agg(
         F.collect_set("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots"))
     one_to_one = ((F.size(F.array_distinct("slots.item_slots")) == F.size("slots"))
                   & (F.size(F.array_distinct("slots.doc_slots")) == F.size("slots")))
     lines = lines.where(one_to_one & (F.size("found") >= F.least(F.lit(LEAST_IN_LINE), "n_windows")))
-    return (lines.groupBy("doc_id", "text_hash", "item_id", "n_windows")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("n_found"),
-                 F.max(F.size("slots")).alias("n_slots"), F.min("line").alias("first_line"))
-            .withColumn("share", F.col("n_found") / F.col("n_windows")).where(F.col("share") >= least_share)
-            .select("doc_id", "item_id", "share", "n_found", "n_windows", "n_slots", "text_hash"))
+    best = F.greatest(*(
+        F.struct(F.size(F.array_distinct(F.flatten(F.collect_list(F.when(F.col("reading") == r, F.col("found")))))).alias("n_found"),
+                 F.lit(-r).alias("order"), F.max(F.when(F.col("reading") == r, F.size("slots"))).alias("n_slots")) for r in (0, 1)))
+    return (lines.groupBy("doc_id", "text_hash", "item_id", "n_windows").agg(best.alias("best"))
+            .select("doc_id", "item_id", (F.col("best.n_found") / F.col("n_windows")).alias("share"), "best.n_found", "n_windows",
+                    "best.n_slots", "text_hash").where(F.col("share") >= least_share))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
