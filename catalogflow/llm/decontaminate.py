@@ -8,7 +8,7 @@ their capitals, so texts are also compared with names as plain words: a copy in
 other letter case is found if it keeps the names.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from itertools import islice
 
 import numpy as np
@@ -57,12 +57,15 @@ class WordNumbers(dict[bytes, int]):
         return number
 
 
-def template_windows(wanted: np.ndarray | None) -> Callable[[Column], Column]:
+def template_windows(wanted: np.ndarray | None, short: Collection[int] = ()) -> Callable[[Column], Column]:
     """A column function that lists a text's windows; ``wanted`` is a bit filter that leaves most others out.
 
     Every window is listed in two readings: with placeholders for names (0) and
     without them (1), as names can't be told in a text in capitals or lower case.
     A text of fewer words than a window is one window as a whole; one without words has none.
+    Short windows, of the sizes in ``short``, are listed once for a text and without
+    placeholders (2), as a few words of the same shape stand in many texts. Without a
+    filter, only those that are a whole text are listed.
     """
     def start():
         seen = WordNumbers()
@@ -93,6 +96,9 @@ def template_windows(wanted: np.ndarray | None) -> Callable[[Column], Column]:
                     hits = np.flatnonzero(wanted[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1)
                     hashes, starts = hashes[hits], starts[hits]
                 owners = np.searchsorted(ends, starts, "right")
+                if reading == 2:
+                    first = np.unique(np.stack([owners, hashes.view(np.int64)]), axis=1, return_index=True)[1]
+                    hashes, starts, owners = hashes[first], starts[first], owners[first]
                 for h, at, owner in zip(hashes.view(np.int64).tolist(), starts.tolist(), owners.tolist()):
                     typed, full = codes[reading][at:at + size], codes[2][at:at + size]
                     slots = np.where(typed <= PLACEHOLDERS, full, 0).view(np.int64).tolist()
@@ -103,6 +109,11 @@ def template_windows(wanted: np.ndarray | None) -> Callable[[Column], Column]:
                 add(reading, WORDS, np.flatnonzero(left >= WORDS))
                 for size, starts in whole.items():
                     add(reading, size, starts)
+            for size, starts in whole.items():
+                if wanted is None:
+                    add(2, size, starts)
+                elif size in short:
+                    add(2, size, np.flatnonzero(left >= size))
             return [(max(size - WORDS + 1, min(size, 1)), windows) for size, windows in zip(sizes.tolist(), listed)]
 
         return many
@@ -130,7 +141,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     items = benchmark.select("item_id", template_windows(None)(benchmark["text"]).alias("w"))
     items = items.select("item_id", F.col("w.n_windows").alias("n_windows"), F.explode("w.windows").alias("i")).select(
         "item_id", "n_windows", F.col("i.hash").alias("hash"), F.col("i.reading").alias("reading"), F.col("i.at").alias("item_at"), F.col("i.slots").alias("item_slots")).distinct()
-    hits = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), template_windows(bit_filter(items))(docs["text"])["windows"].alias("w"))
+    short = [row["size"] for row in items.where("reading = 2").select(F.size("item_slots").alias("size")).distinct().collect()]
+    hits = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), template_windows(bit_filter(items), short)(docs["text"])["windows"].alias("w"))
     hits = hits.select("doc_id", "text_hash", F.explode("w").alias("d")).select(
         "doc_id", "text_hash", F.col("d.hash").alias("hash"), F.col("d.at").alias("doc_at"), F.col("d.slots").alias("doc_slots"))
     pairs = F.filter(F.arrays_zip("item_slots", "doc_slots"), lambda p: p["item_slots"] != 0)
@@ -142,7 +154,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     lines = lines.where(one_to_one & (F.size("found") >= F.least(F.lit(LEAST_IN_LINE), "n_windows")))
     best = F.greatest(*(
         F.struct(F.size(F.array_distinct(F.flatten(F.collect_list(F.when(F.col("reading") == r, F.col("found")))))).alias("n_found"),
-                 F.lit(-r).alias("order"), F.max(F.when(F.col("reading") == r, F.size("slots"))).alias("n_slots")) for r in (0, 1)))
+                 F.lit(-r).alias("order"), F.max(F.when(F.col("reading") == r, F.size("slots"))).alias("n_slots")) for r in (0, 1, 2)))
     return (lines.groupBy("doc_id", "text_hash", "item_id", "n_windows").agg(best.alias("best"))
             .select("doc_id", "item_id", (F.col("best.n_found") / F.col("n_windows")).alias("share"), "best.n_found", "n_windows",
                     "best.n_slots", "text_hash").where(F.col("share") >= least_share))
