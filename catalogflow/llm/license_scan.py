@@ -7,6 +7,7 @@ Classpath-exception-2.0``, are read by a shunting-yard parser.
 
 import re
 from collections.abc import Callable
+from itertools import product
 
 import ahocorasick
 from pyspark.sql import Column, DataFrame
@@ -20,11 +21,21 @@ NOTICES = {
     "lesser general public license": ("lgpl", 0.9), "affero general public license": ("agpl", 0.9),
     "mozilla public license": ("mpl", 0.9), "eclipse public license": ("epl", 0.9),
     "bsd license": ("bsd", 0.8), "isc license": ("isc", 0.8), "boost software license": ("bsl", 0.9),
-    "creative commons attribution": ("cc-by", 0.8), "released into the public domain": ("public-domain", 0.8),
+    "cc0": ("cc0", 0.8), "creative commons zero": ("cc0", 0.8), "released into the public domain": ("public-domain", 0.8),
     "permission is hereby granted free of charge": ("mit", 0.9),
     "redistribution and use in source and binary forms": ("bsd", 0.9),
     "all rights reserved": ("reserved", 0.5),
 }
+# Creative Commons licences are named by letters, by words or by their address.
+CONDITIONS = {
+    "nc": ("nc", "noncommercial", "non commercial"), "sa": ("sa", "sharealike", "share alike"),
+    "nd": ("nd", "noderivatives", "no derivatives", "noderivs"),
+}
+NOTICES |= {
+    " ".join(words): (f"cc-by{form}", 0.8) for form in ("", "-sa", "-nc", "-nd", "-nc-sa", "-nc-nd")
+    for words in product(("cc by", "creative commons by", "creative commons attribution", "creativecommons org licenses by"),
+                         *(CONDITIONS[part] for part in form.split("-")[1:]))
+}
 BASE_CERTAINTY = 0.8
 TAG = "spdx license identifier"
 EXPRESSION = re.compile(r"spdx-license-identifier:[ \t]*([a-z0-9.+() \t-]+)", re.IGNORECASE)
@@ -34,8 +45,10 @@ PERMISSIVE, WEAK_COPYLEFT, COPYLEFT, CLOSED = range(4)
 TERMS = ("permissive", "weak copyleft", "copyleft", "closed")
 FAMILIES = {
     "mit": ("mit", PERMISSIVE), "apache": ("apache", PERMISSIVE), "bsd": ("bsd", PERMISSIVE),
-    "isc": ("isc", PERMISSIVE), "bsl": ("bsl", PERMISSIVE), "cc0": ("public-domain", PERMISSIVE),
-    "unlicense": ("public-domain", PERMISSIVE), "cc": ("cc-by", PERMISSIVE), "lgpl": ("lgpl", WEAK_COPYLEFT),
+    "isc": ("isc", PERMISSIVE), "bsl": ("bsl", PERMISSIVE), "cc0": ("cc0", PERMISSIVE),
+    "unlicense": ("public-domain", PERMISSIVE), "cc": ("cc-by", PERMISSIVE),
+    "cc-by-sa": ("cc-by-sa", COPYLEFT), "cc-by-nc": ("cc-by-nc", CLOSED), "cc-by-nd": ("cc-by-nd", CLOSED),
+    "cc-by-nc-sa": ("cc-by-nc-sa", CLOSED), "cc-by-nc-nd": ("cc-by-nc-nd", CLOSED), "lgpl": ("lgpl", WEAK_COPYLEFT),
     "mpl": ("mpl", WEAK_COPYLEFT), "epl": ("epl", WEAK_COPYLEFT), "gpl": ("gpl", COPYLEFT), "agpl": ("agpl", COPYLEFT),
 }
 BINDS = {"or": 1, "and": 2, "with": 3}
@@ -45,6 +58,12 @@ FIELDS = ("n_words long, n_base long, first_word long, last_word long, base_labe
           "score double, terms string")
 
 
+def family(licence: str) -> tuple[str, int] | None:
+    """The label and terms of the longest known beginning of a licence's name."""
+    parts = licence.lower().split("-")[:4]
+    return next((known for n in range(len(parts), 0, -1) if (known := FAMILIES.get("-".join(parts[:n])))), None)
+
+
 def evaluate(expression: str) -> tuple[set[str], int] | None:
     """The labels in a licence expression and its terms; None if it is malformed.
 
@@ -79,7 +98,7 @@ def evaluate(expression: str) -> tuple[set[str], int] | None:
             waiting.append(token)
             after_value = False
         else:
-            label, terms = FAMILIES.get(token.split("-")[0], (token, CLOSED))
+            label, terms = family(token) or (token, CLOSED)
             values.append(({label}, terms))
             after_value = True
     if not after_value or "(" in waiting:
@@ -107,7 +126,7 @@ def scan_licenses() -> Callable[[Column], Column]:
         def one(text: str):
             words = text.encode().lower().translate(NOT_WORD).split()
             line = f" {b' '.join(words).decode()} "
-            places, labels, doubt, tagged = [], set(), 1.0, False
+            places, notices, doubt, tagged = [], {}, 1.0, False
             for end, phrase in finder.iter(line):
                 if phrase in BASE_PHRASES:
                     places.append((end - len(phrase) - 1, BASE_PHRASES[phrase]))
@@ -115,8 +134,11 @@ def scan_licenses() -> Callable[[Column], Column]:
                 elif phrase == TAG:
                     tagged = True
                 else:
-                    labels.add(NOTICES[phrase][0])
-                    doubt *= 1 - NOTICES[phrase][1]
+                    # Of notices that begin at one place, the longest comes last and counts.
+                    notices[end - len(phrase)] = NOTICES[phrase]
+            labels = {label for label, _ in notices.values()}
+            for _, certainty in notices.values():
+                doubt *= 1 - certainty
             terms = None
             for found in EXPRESSION.finditer(text) if tagged else ():
                 if (value := evaluate(found[1])) is not None:
