@@ -51,6 +51,7 @@ FAMILIES = {
     "cc-by-nc-sa": ("cc-by-nc-sa", CLOSED), "cc-by-nc-nd": ("cc-by-nc-nd", CLOSED), "lgpl": ("lgpl", WEAK_COPYLEFT),
     "mpl": ("mpl", WEAK_COPYLEFT), "epl": ("epl", WEAK_COPYLEFT), "gpl": ("gpl", COPYLEFT), "agpl": ("agpl", COPYLEFT),
 }
+PART = re.compile(r"[ \t]*([()]|[a-z0-9+]+(?:[.-]+[a-z0-9+]+)*)", re.IGNORECASE)
 BINDS = {"or": 1, "and": 2, "with": 3}
 NOT_WORD = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -108,6 +109,31 @@ def evaluate(expression: str) -> tuple[set[str], int] | None:
     return values[0]
 
 
+def leading_expression(text: str) -> str:
+    """The longest licence expression at the start of a text that may go on with something else.
+
+    Prose can go on with a small "and" or "or": what follows one must look like a licence.
+    """
+    at = end = depth = 0
+    before, after_value = "", False
+    while part := PART.match(text, at):
+        token, at = part[1], part.end()
+        if (token.lower() in BINDS or token == ")") != after_value:
+            break
+        if token in "()":
+            depth += 1 if token == "(" else -1
+        elif before in BINDS and token.isalpha() and not family(token):
+            break
+        else:
+            after_value = token.lower() not in BINDS
+        if depth < 0:
+            break
+        if after_value and not depth:
+            end = at
+        before = token
+    return text[:end]
+
+
 def scan_licenses() -> Callable[[Column], Column]:
     """A column function that lists the licences of a text.
 
@@ -141,7 +167,7 @@ def scan_licenses() -> Callable[[Column], Column]:
                 doubt *= 1 - certainty
             terms = None
             for found in EXPRESSION.finditer(text) if tagged else ():
-                if (value := evaluate(found[1])) is not None:
+                if value := evaluate(found[1].rstrip(" \t.-")) or evaluate(leading_expression(found[1])):
                     labels |= value[0]
                     terms = max(value[1], terms or 0)
                     doubt = 0.0
