@@ -14,10 +14,10 @@ from catalogflow.llm.texts import WHITE_SPACE, per_text
 SYMBOLS = b"#*$%&|<>"
 
 # From so many bytes on, a text's compressed share of its size must lie between these two.
-BANDS = ((0, 0.0, 9.0), (300, 0.48, 0.90), (1_000, 0.44, 0.80), (4_000, 0.40, 0.75), (20_000, 0.36, 0.72), (100_000, 0.28, 0.70))
+BANDS = ((0, 0.0, 10.0), (300, 0.48, 0.90), (1_000, 0.44, 0.80), (4_000, 0.40, 0.75), (20_000, 0.36, 0.72), (100_000, 0.28, 0.70))
 CHUNK_BYTES = 4_096
-# A text fails if more than this share of its full chunks lies outside the band of their length.
-MAX_BAD_CHUNKS = 0.5
+# A text fails if more than this share of its chunks lies outside the band of their length; clean ones have none there.
+MAX_BAD_CHUNKS = 0.0
 
 FIELDS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "base_failed boolean, kept boolean, compressed_share double, bad_chunk_share double")
@@ -50,7 +50,7 @@ def judge(bands: Sequence[tuple[int, float, float]] = BANDS, chunk_bytes: int =
 
     Fewer than 50 words, or over half the words in repeated 3-word windows,
     reject a text at once (so do empty and null texts, which have no words).
-    Otherwise the compressed share of the whole text and of its full chunks
+    Otherwise the compressed share of the whole text and of its chunks
     decide, by the band of their length.
     """
     def start():
@@ -63,9 +63,8 @@ def judge(bands: Sequence[tuple[int, float, float]] = BANDS, chunk_bytes: int =
             repeated = repeated_window_words(words)
             failed = len(words) < 50 or 100 * repeated > 50 * len(words)
             share = len(packer.compress(data)) / max(1, len(data))
-            full = range(0, len(data) - chunk_bytes + 1, chunk_bytes)
-            bad = sum(not in_band(chunk_bytes, len(packer.compress(data[at:at + chunk_bytes])) / chunk_bytes, bands)
-                      for at in full) / max(1, len(full))
+            chunks = [data[at:at + chunk_bytes] for at in range(0, len(data), chunk_bytes)]
+            bad = sum(not in_band(len(chunk), len(packer.compress(chunk)) / len(chunk), bands) for chunk in chunks) / max(1, len(chunks))
             kept = not failed and in_band(len(data), share, bands) and bad <= max_bad_chunks
             return (len(words), len(text) - sum(map(text.count, WHITE_SPACE)),
                     len(data) - len(data.translate(None, SYMBOLS)), len(lines) - len(set(lines)),
