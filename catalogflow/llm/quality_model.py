@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from catalogflow.llm.labelled import fold, labelled_sample
 from catalogflow.llm.texts import per_text
 
+# Each text gives a dictionary SNIPPET_BYTES, or more if few texts would leave it smaller than this.
 DICTIONARY_BYTES = 64 << 10
 SNIPPET_BYTES = 512
 CHUNK_BYTES = 4_096
@@ -53,7 +54,7 @@ def fit(texts: list[str], labels: list[int]) -> CompressionClassifier:
         own = [text.encode() for text, known in list(zip(texts, labels))[::2] if known == label]
         size = max(SNIPPET_BYTES, DICTIONARY_BYTES // max(1, len(own)))
         middle = [data[max(0, (len(data) - size) // 2):][:size] for data in own]
-        return b"\n".join(middle)[:DICTIONARY_BYTES].ljust(8)
+        return b"\n".join(middle).ljust(8)
 
     good, bad = dictionary(1), dictionary(0)
     y = np.array(labels[1::2], float)
