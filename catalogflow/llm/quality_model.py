@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from catalogflow.llm.labelled import fold, labelled_sample
 from catalogflow.llm.texts import per_text
 
-# Each text gives a dictionary SNIPPET_BYTES, or more if few texts would leave it smaller than this.
+# Larger dictionaries, with a snippet of every text, told good texts from bad ones less well.
 DICTIONARY_BYTES = 64 << 10
 SNIPPET_BYTES = 512
 CHUNK_BYTES = 4_096
@@ -48,13 +48,15 @@ class CompressionClassifier:
 def fit(texts: list[str], labels: list[int]) -> CompressionClassifier:
     """Even texts fill the dictionaries, odd ones the curve.
 
+    A dictionary holds snippets of about 127 texts of its kind; further even texts are not used.
+
     Without labelled texts of both kinds every score is the share of good ones (0.5 if there are none).
     """
     def dictionary(label: int) -> bytes:
         own = [text.encode() for text, known in list(zip(texts, labels))[::2] if known == label]
         size = max(SNIPPET_BYTES, DICTIONARY_BYTES // max(1, len(own)))
         middle = [data[max(0, (len(data) - size) // 2):][:size] for data in own]
-        return b"\n".join(middle).ljust(8)
+        return b"\n".join(middle)[:DICTIONARY_BYTES].ljust(8)
 
     good, bad = dictionary(1), dictionary(0)
     y = np.array(labels[1::2], float)
