@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from catalogflow.llm import (
     bpe,
+    byte_bpe,
     decontaminate,
+    hard_negatives,
     license_scan,
     pii,
     quality_model,
@@ -15,14 +17,15 @@ from catalogflow.llm import (
     repeats,
     sharding,
     simhash,
+    token_links,
     toxicity,
 )
 from catalogflow.tables import read_table
 
 
-def vocabulary() -> str:
-    """The word-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer's file in the folder that ``TOKENIZER_DIR`` names; the word-level vocabulary unless told otherwise."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def license_labels(spark: SparkSession, tables: str) -> DataFrame:
@@ -77,3 +80,20 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span[1] - span[0])
     return kept.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mined_negatives(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; a part of the rows gets the next label first, as a stand-in for wrong labels."""
+    vectors = read_table(spark, tables, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two vocabularies cover each document, to carry models or labels from one to the other."""
+    return token_links.alignment_report(read_table(spark, tables, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+
+
+def byte_token_digests(spark: SparkSession, tables: str) -> DataFrame:
+    """Token counts of each document in a byte-level vocabulary for many languages, with digests of ids and decoded bytes."""
+    return byte_bpe.encoding_report(read_table(spark, tables, "documents"), vocabulary("byte_bpe_multi_50k.tiktoken"))
