@@ -7,8 +7,10 @@ which closes a group. Finished texts leave the vector. Long texts enter it at se
 places where both tokenizers begin a token, so no text holds up the others.
 """
 
+import hashlib
 import json
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +27,7 @@ from catalogflow.llm.byte_bpe import LETTER, NUMBER, PIECES, ByteBpe
 from catalogflow.llm.texts import portions
 from catalogflow.session import new_work_dir
 
-LINKED = "groups array<struct<a: array<int>, b: array<int>>>, links array<struct<a: int, b: int, n: int>>"
+LINKS = "links array<struct<a: int, b: int, n: int>>"
 
 # A text may be entered anew after so many tokens.
 STRETCH = 256
@@ -79,12 +81,92 @@ def walk(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.concatenate(linked_a), np.concatenate(linked_b), np.sort(np.concatenate(last_a)), np.sort(np.concatenate(last_b))
 
 
-def nested(kind: pa.DataType, offsets: np.ndarray, values: pa.Array | np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values) if isinstance(values, np.ndarray) else values, type=kind)
+@dataclass
+class Linked:
+    """The tokens, groups and links of several texts; groups and links are given by where each text's own end."""
+    ids: tuple[np.ndarray, np.ndarray]
+    group_ends: tuple[np.ndarray, np.ndarray]
+    groups_until: np.ndarray
+    links: tuple[np.ndarray, np.ndarray, np.ndarray]
+    links_until: np.ndarray
+
+
+class Linker:
+    """Reads texts with both tokenizers and links their tokens."""
+
+    def __init__(self, ranks: dict[bytes, int], model: bytes) -> None:
+        self.a = tiktoken.Encoding("a", pat_str=PIECES.format(letter=LETTER, number=NUMBER, space=r"\s"), mergeable_ranks=ranks, special_tokens={})
+        self.slow_a = ByteBpe(ranks)
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.bytes_b = piece_bytes(self.b)
+        self.size_a, self.size_b = np.zeros(max(ranks.values()) + 1, np.int64), np.array([*map(len, self.bytes_b)])
+        self.size_a[[*ranks.values()]] = [*map(len, ranks)]
+
+    def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """The ids of both tokenizers, unless there are none or the model changes the text."""
+        own = self.b.encode(text, num_threads=1) if text else []
+        text = " " + text
+        if not own or b"".join(map(self.bytes_b.__getitem__, own)) != text.encode():
+            return None
+        other = self.slow_a.encode(text) if len(text) > LONG_TEXT else self.a.encode_to_numpy(text, disallowed_special=())
+        return np.asarray(other, np.int32), np.array(own, np.int32)
+
+    def link(self, texts: list[str]) -> Linked:
+        none = np.empty(0, np.int32)
+        read = [self.tokens(text) or (none, none) for text in texts]
+        ids_a, ids_b = (np.concatenate(side) for side in zip(*read))
+        ends_a, ends_b = np.cumsum(self.size_a[ids_a]), np.cumsum(self.size_b[ids_b])
+        link_a, link_b, last_a, last_b = walk(ends_a, ends_b) if len(ids_a) else (none,) * 4
+        until = np.cumsum([len(tokens) for tokens, _ in read])
+        # A text's links are counted together: its number, then both ids, make one key.
+        keys = (np.searchsorted(until, link_a, side="right") * len(self.size_a) + ids_a[link_a]) * len(self.size_b) + ids_b[link_b]
+        keys, times = np.unique(keys, return_counts=True)
+        keys, key_b = np.divmod(keys, len(self.size_b))
+        owner, key_a = np.divmod(keys, len(self.size_a))
+        return Linked((ids_a, ids_b), (last_a + 1, last_b + 1), np.searchsorted(last_a, until), (key_a, key_b, times),
+                      np.searchsorted(owner, np.arange(len(texts)), side="right"))
+
+
+def lists(kind: pa.DataType, ends: np.ndarray, values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), values, type=kind)
+
+
+def link_lists(kind: pa.DataType, found: Linked) -> pa.Array:
+    columns = [pa.array(values, pa.int32()) for values in found.links]
+    return lists(kind, found.links_until, pa.StructArray.from_arrays(columns, fields=list(kind.value_type)))
+
+
+def group_texts(found: Linked, names: tuple[np.ndarray, np.ndarray]) -> Iterator[bytes]:
+    """The groups of each text in writing: ids of ``a``, a bar and ids of ``b``, with commas between ids and semicolons between groups.
+
+    ``names`` holds the ids in writing for either side, first as they stand within a group, then as they end one.
+    """
+    ends_a, ends_b = found.group_ends
+    written = np.empty(sum(map(len, found.ids)), object)
+    # A group's own tokens stand behind all tokens of earlier groups, those of b also behind the group's a.
+    for ids, ends, ahead, name in zip(found.ids, found.group_ends, (np.r_[0, ends_b][:-1], ends_a), names):
+        closing = np.zeros(len(ids), np.int64)
+        closing[ends - 1] = len(name) // 2
+        written[np.arange(len(ids)) + np.repeat(ahead, np.diff(ends, prepend=0))] = name[ids + closing]
+    groups = np.r_[0, found.groups_until]
+    tokens = np.r_[0, ends_a + ends_b][groups].tolist()
+    for start, end in zip(tokens, tokens[1:]):
+        yield b"".join(written[start:end].tolist())[:-1]
+
+
+def column(returns: str, byte_level: str, pieces: str, pack: Callable[[Linker, pa.DataType], Callable[[Linked], list[pa.Array]]]) -> Callable[[Column], Column]:
+    ranks, model = byte_level_ranks(byte_level), Path(pieces).read_bytes()
+    schema = StructType.fromDDL(returns)
+    kind = to_arrow_type(schema)
 
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        linker = Linker(ranks, model)
+        columns = pack(linker, kind)
+        for batch in batches:
+            for texts in portions(batch):
+                yield pa.StructArray.from_arrays(columns(linker.link(texts)), fields=list(kind))
 
-def structs(kind: pa.DataType, columns: list[pa.Array]) -> pa.Array:
-    return pa.StructArray.from_arrays(columns, fields=list(kind))
+    return F.arrow_udf(read, schema)
 
 
 def linked(byte_level: str, pieces: str) -> Callable[[Column], Column]:
@@ -95,49 +177,33 @@ def linked(byte_level: str, pieces: str) -> Callable[[Column], Column]:
     itself. A null or empty text, and one that the model changes, has neither
     groups nor links.
     """
-    ranks, model = byte_level_ranks(byte_level), Path(pieces).read_bytes()
-    schema = StructType.fromDDL(LINKED)
-    kind = to_arrow_type(schema)
+    def pack(linker: Linker, kind: pa.DataType):
+        groups, links = (field.type for field in kind)
+        pair = groups.value_type
 
-    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        a = tiktoken.Encoding("a", pat_str=PIECES.format(letter=LETTER, number=NUMBER, space=r"\s"), mergeable_ranks=ranks, special_tokens={})
-        slow_a = ByteBpe(ranks)
-        b = sentencepiece.SentencePieceProcessor(model_proto=model)
-        bytes_b = piece_bytes(b)
-        size_a, size_b = np.zeros(max(ranks.values()) + 1, np.int64), np.array([*map(len, bytes_b)])
-        size_a[[*ranks.values()]] = [*map(len, ranks)]
-
-        def join(texts: list[str]) -> pa.Array:
-            read_a, read_b = [np.empty(0, np.int32)], [np.empty(0, np.int32)]
-            sizes = np.zeros(len(texts), np.int64)
-            for number, text in enumerate(texts):
-                whole, ids = b" " + text.encode(), b.encode(text, num_threads=1) if text else []
-                if ids and b"".join(map(bytes_b.__getitem__, ids)) == whole:
-                    sizes[number] = len(whole)
-                    ids_a = slow_a.encode(" " + text) if len(text) > LONG_TEXT else a.encode_to_numpy(" " + text, disallowed_special=())
-                    read_a.append(np.asarray(ids_a, np.int32))
-                    read_b.append(np.array(ids, np.int32))
-            ids_a, ids_b, until = np.concatenate(read_a), np.concatenate(read_b), np.cumsum(sizes)
-            ends_a, ends_b = np.cumsum(size_a[ids_a]), np.cumsum(size_b[ids_b])
-            none = np.empty(0, np.int64)
-            link_a, link_b, last_a, last_b = walk(ends_a, ends_b) if len(ids_a) else (none,) * 4
-            # A text's links are counted together: its number, then both ids, make one key.
-            owner = np.searchsorted(until, ends_a[link_a] if len(ids_a) else none)
-            keys, times = np.unique((owner * len(size_a) + ids_a[link_a]) * len(size_b) + ids_b[link_b], return_counts=True)
-            keys, key_b = np.divmod(keys, len(size_b))
-            owner, key_a = np.divmod(keys, len(size_a))
-            groups, links = (field.type for field in kind)
-            pair = groups.value_type
-            both = [nested(side.type, np.r_[0, last + 1], ids) for side, last, ids in zip(pair, (last_a, last_b), (ids_a, ids_b))]
-            closed = np.searchsorted(ends_a[last_a] if len(ids_a) else none, until, side="right")
-            columns = [pa.array(values.astype(np.int32)) for values in (key_a, key_b, times)]
-            return structs(kind, [nested(groups, np.r_[0, closed], structs(pair, both)),
-                                  nested(links, np.r_[0, np.searchsorted(owner, np.arange(len(texts)), side="right")], structs(links.value_type, columns))])
+        def columns(found: Linked) -> list[pa.Array]:
+            sides = [lists(side.type, ends, pa.array(ids)) for side, ends, ids in zip(pair, found.group_ends, found.ids)]
+            return [lists(groups, found.groups_until, pa.StructArray.from_arrays(sides, fields=list(pair))), link_lists(links, found)]
 
-        for batch in batches:
-            yield from map(join, portions(batch))
+        return columns
 
-    return F.arrow_udf(read, schema)
+    return column(f"groups array<struct<a: array<int>, b: array<int>>>, {LINKS}", byte_level, pieces, pack)
+
+
+def digested(byte_level: str, pieces: str) -> Callable[[Column], Column]:
+    """As ``linked``, with the numbers of tokens and groups and a digest of the groups in place of the groups."""
+    def pack(linker: Linker, kind: pa.DataType):
+        names = tuple(np.array([b"%d%c" % (number, mark) for mark in marks for number in range(len(size))], object)
+                      for size, marks in ((linker.size_a, b",|"), (linker.size_b, b",;")))
+
+        def columns(found: Linked) -> list[pa.Array]:
+            counts = [np.diff(np.r_[0, ends][np.r_[0, found.groups_until]]) for ends in found.group_ends]
+            digests = [hashlib.sha256(text).hexdigest() if text else "" for text in group_texts(found, names)]
+            return [*map(pa.array, (*counts, np.diff(found.groups_until, prepend=0), digests)), link_lists(kind[4].type, found)]
+
+        return columns
+
+    return column(f"n_a long, n_b long, n_groups long, groups_sha256 string, {LINKS}", byte_level, pieces, pack)
 
 
 def link_documents(docs: DataFrame, byte_level: str, pieces: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -165,14 +231,8 @@ def alignment_report(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame
     """
     spark = docs.sparkSession
     work = new_work_dir(spark, "token-links")
-    texts = F.transform("groups", lambda group: F.concat_ws("|", F.array_join(group["a"].cast("array<string>"), ","),
-                                                            F.array_join(group["b"].cast("array<string>"), ",")))
-    counted = lambda side: F.aggregate("groups", F.lit(0).cast("long"), lambda total, group: total + F.size(group[side]))
-    (link_documents(docs, byte_level, pieces)
-     .select("doc_id", F.monotonically_increasing_id().alias("row"), counted("a").alias("n_a"), counted("b").alias("n_b"),
-             F.size("groups").cast("long").alias("n_groups"),
-             F.when(F.size("groups") > 0, F.sha2(F.array_join(texts, ";"), 256)).otherwise("").alias("groups_sha256"), "links")
-     .write.parquet(f"{work}/documents"))
+    (docs.select("doc_id", F.monotonically_increasing_id().alias("row"), digested(byte_level, pieces)(docs["text"]).alias("_linked"))
+     .select("doc_id", "row", "_linked.*").write.parquet(f"{work}/documents"))
     read = spark.read.parquet(f"{work}/documents")
     links = read.select("row", F.inline("links"))
     link_counts(links).write.parquet(f"{work}/counts")
