@@ -23,7 +23,7 @@ from ..sinks import catalog as C
 from ..session import new_work_dir
 from ..sources import feed
 from ..sources.images import image_fetch as resolve_images
-from ..tables import CATALOG_NAMES, read_table
+from ..tables import CATALOG_NAMES, FEED_PAGES_SCHEMA, read_table
 from . import sync as Y
 from . import upkeep
 
@@ -518,8 +518,8 @@ def feed_landing(spark: SparkSession, d: str, run_at=Y.DEFAULT_RUN_TS) -> DataFr
     """Crawl every store of ``stores`` over HTTP and land every attempt."""
     from ..sources.landing import land_feeds
     out = new_work_dir(spark, "feed-landing")
-    C.write_table(land_feeds(read_table(spark, d, "stores"), run_at, pause=0.5), out)
-    return spark.read.parquet(out)
+    feed.land_pages(land_feeds(read_table(spark, d, "stores"), run_at, pause=0.5), out)
+    return spark.read.schema(FEED_PAGES_SCHEMA).parquet(out).drop(feed.RUN_DAY)
 
 
 def image_landing(spark: SparkSession, d: str) -> DataFrame:

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -324,18 +325,15 @@ def snapshot_replay(spark: SparkSession, inputs: SyncInputs, catalog_path: str,
     return results
 
 
-def _first_per_key(recs: DataFrame, key: list[str], order: list[str], reason: str):
-    """(winners, losers): one row per ``key`` with the smallest ``order``
-    (an aggregate, so copies of a hot key are combined map-side); the rows
-    that differ from their key's winner are the losers, tagged ``reason``."""
-    won = recs.groupBy(*key).agg(F.min(F.struct(*order)).alias("_w"))
-    tagged = recs.join(won, key)
-    same = F.lit(True)
-    for c in order:
-        same = same & F.col(c).eqNullSafe(F.col(f"_w.{c}"))
-    winners = tagged.where(same).drop("_w")
-    losers = tagged.where(~same).drop("_w").withColumn("reason", F.lit(reason))
-    return winners, losers
+def _first_per_key(rows: DataFrame, key: list[str], order: list[str], reason: str) -> tuple[DataFrame, DataFrame]:
+    """The row with the smallest ``order`` of each ``key``, and all others with the ``reason``.
+
+    An aggregate finds the first rows, so copies of a hot key are combined map-side. ``_row`` tells equal rows apart.
+    """
+    first = rows.groupBy(*key).agg(F.min(F.struct(*order, "_row"))["_row"].alias("_first"))
+    tagged = rows.join(first, key)
+    is_first = F.col("_row") == F.col("_first")
+    return tagged.where(is_first).drop("_first"), tagged.where(~is_first).drop("_first").withColumn("reason", F.lit(reason))
 
 
 def insert_new_only(spark: SparkSession, catalog_path: str, records: DataFrame,
@@ -344,35 +342,32 @@ def insert_new_only(spark: SparkSession, catalog_path: str, records: DataFrame,
 
     A record whose id is already stored, or whose non-empty (source,
     product_url) is held by a stored row, is not inserted: it goes to the
-    ``rejects`` table of the run folder with a reason. So do records that
-    clash with each other: per id, and then per non-empty URL, the record
-    with the smallest (source, product_url, id) goes in. Conflicts are
+    ``rejects`` table of the run folder with a reason. So do records without an
+    id, and those that clash with each other, exact copies included: per id, and then
+    per non-empty URL, the record with the smallest (source, product_url, id) goes
+    in. Each record is therefore either stored or rejected. Conflicts are
     decided against the table as staged, so running it again adds nothing.
     Returns the rejects.
     """
     run_dir = run_dir or new_work_dir(spark, "insert")
     catalog = C.read_catalog(spark, catalog_path)
+    url_key = ["source", "product_url"]
+    has_url = F.coalesce(F.col("product_url") != "", F.lit(False))
     ids = catalog.select("id")
-    urls = catalog.where(F.col("product_url") != "").select("source", "product_url").distinct()
-    recs = records.select(*CATALOG_NAMES)
+    urls = catalog.where(has_url).select(*url_key).distinct()
+    C.write_table(records.select(*CATALOG_NAMES, F.monotonically_increasing_id().alias("_row")), f"{run_dir}/records")
+    recs = spark.read.parquet(f"{run_dir}/records")
+    no_id = recs.where(F.col("id").isNull()).withColumn("reason", F.lit("no_id"))
+    recs = recs.where(F.col("id").isNotNull())
     id_clash = recs.join(ids, "id", "left_semi").withColumn("reason", F.lit("duplicate_id"))
     rest = recs.join(ids, "id", "left_anti")
-    url_clash = (rest.where(F.col("product_url") != "")
-                 .join(urls, ["source", "product_url"], "left_semi")
-                 .withColumn("reason", F.lit("duplicate_url")))
-    rest = rest.join(url_clash.select("id"), "id", "left_anti")
-    by_id, id_losers = _first_per_key(rest, ["id"], ["source", "product_url", "title"],
-                                      "duplicate_id_in_batch")
-    # Exact copies of a winner are all winners: keep one per id.
-    by_id = by_id.dropDuplicates(["id"])
-    with_url, url_losers = _first_per_key(by_id.where(F.col("product_url") != ""),
-                                          ["source", "product_url"], ["id"],
-                                          "duplicate_url_in_batch")
-    ok = with_url.unionByName(by_id.where(F.col("product_url") == ""))
-    C.write_table(ok, f"{run_dir}/insert")
-    rejects = (id_clash.unionByName(url_clash).unionByName(id_losers).unionByName(url_losers)
-               .select("source", "id", "product_url", "reason"))
-    C.write_table(rejects, f"{run_dir}/rejects")
+    url_clash = rest.where(has_url).join(urls, url_key, "left_semi").withColumn("reason", F.lit("duplicate_url"))
+    rest = rest.where(has_url).join(urls, url_key, "left_anti").unionByName(rest.where(~has_url))
+    by_id, id_losers = _first_per_key(rest, ["id"], [*url_key, "title"], "duplicate_id_in_batch")
+    with_url, url_losers = _first_per_key(by_id.where(has_url), url_key, ["id"], "duplicate_url_in_batch")
+    C.write_table(with_url.unionByName(by_id.where(~has_url)).drop("_row"), f"{run_dir}/insert")
+    rejects = [part.select("source", "id", "product_url", "reason") for part in (no_id, id_clash, url_clash, id_losers, url_losers)]
+    C.write_table(reduce(DataFrame.unionByName, rejects), f"{run_dir}/rejects")
     C.append_rows(spark.read.parquet(f"{run_dir}/insert"), catalog_path)
     return spark.read.parquet(f"{run_dir}/rejects")
 

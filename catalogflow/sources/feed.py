@@ -25,6 +25,8 @@ from ..functions import jsonvalue as jv
 PAGE_SIZE = 250
 SNAPSHOT_KEY = ["source", "run_at"]
 PAGE_KEY = ["source", "run_at", "page"]
+# The folder column of a landing table.
+RUN_DAY = "run_day"
 
 
 def _products_texts(body: Column) -> Column:
@@ -178,16 +180,42 @@ def latest_runs(feed_pages: DataFrame, stores: DataFrame) -> DataFrame:
     return latest.join(stores.select("source"), "source", "left_semi")
 
 
+def _any_of(conditions: list[Column]) -> Column:
+    """The conditions joined by "or", halved again and again so that thousands of them make no deep tree."""
+    if len(conditions) == 1:
+        return conditions[0]
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:])
+
+
 def select_snapshots(feed_pages: DataFrame, runs: DataFrame) -> DataFrame:
     """Landed pages of the given (source, run_at) snapshots only.
 
-    The earliest of their run times reaches the scan as a filter, so older
-    bodies aren't read.
+    A filter for each day on which a wanted snapshot ran reaches the scan, with
+    the first and last run time and store of that day. So a store that stopped
+    landing long ago makes Spark read its own last pages, and not what others landed
+    since. A landing table (see :func:`land_pages`) isn't even opened at other days.
+    """
+    day = F.to_date("run_at")
+    # One row for each day on which some store ran last.
+    days = runs.groupBy(day.alias("day")).agg(*[
+        f(c).alias(f"{f.__name__}_{c}") for c in SNAPSHOT_KEY for f in (F.min, F.max)]).orderBy("day").collect()
+    if not days:
+        return feed_pages.limit(0)
+    wanted = _any_of([F.col("run_at").between(F.lit(d["min_run_at"]), F.lit(d["max_run_at"]))
+                      & F.col("source").between(d["min_source"], d["max_source"]) for d in days])
+    if RUN_DAY in feed_pages.columns:
+        wanted = F.col(RUN_DAY).isin([d["day"] for d in days]) & wanted
+    return feed_pages.where(wanted).join(runs.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_semi")
+
+
+def land_pages(pages: DataFrame, path: str, mode: str = "append") -> None:
+    """Add fetched pages to a landing table: one folder for each run day, stores in order within its files.
+
+    Later reads open only the days they need, and skip the parts of a file that hold other stores.
     """
-    first = runs.agg(F.min("run_at")).first()[0]
-    if first is not None:
-        feed_pages = feed_pages.where(F.col("run_at") >= F.lit(first))
-    return feed_pages.join(runs.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_semi")
+    (pages.withColumn(RUN_DAY, F.to_date("run_at")).hint("rebalance", RUN_DAY)
+     .sortWithinPartitions(RUN_DAY, *PAGE_KEY).write.mode(mode).partitionBy(RUN_DAY).parquet(path))
 
 
 def materialize(df: DataFrame) -> DataFrame:

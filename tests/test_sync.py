@@ -185,17 +185,32 @@ def test_run_summary_counts(spark, small):
         assert r.read - r.rejected - r.duplicates == sum(1 for n in m.batch() if n["source"] == s)
 
 
+def row(i, url, title="t", source="s"):
+    """An invented catalog row."""
+    r = {n: None for n in CATALOG_NAMES}
+    r.update(id=i, source=source, product_url=url, image_url="", brand="b", title=title,
+             gender="man", metadata="{}", second_hand=False, country="CA",
+             created_at=RUN_TS)
+    return r
+
+
+def test_insert_new_only_loses_no_record(spark, tmp_path):
+    """Two sources whose records share ids: one is held back for its URL, the other may enter."""
+    path = str(tmp_path / "catalog")
+    C.create_catalog(spark.createDataFrame([row("a_1", "u1", source="a")], C.CATALOG_SCHEMA), path)
+    records = [row("a_b_1", "u1", source="a"), row("a_b_1", "u1", source="a_b"), row("a_b_2", "u2", source="a"), row("a_b_2", "u2", source="a_b"),
+               row("a_3", "u3", source="a"), row("a_3", "u3", source="a"), row(None, "u4", source="a"), row("a_4", None, source="a")]
+    rejects = Y.insert_new_only(spark, path, spark.createDataFrame(records, C.CATALOG_SCHEMA))
+    stored = sorted((r.source, r.id) for r in C.read_catalog(spark, path).collect())
+    assert stored == [("a", "a_1"), ("a", "a_3"), ("a", "a_4"), ("a", "a_b_2"), ("a_b", "a_b_1")]
+    left = sorted((r.source, str(r.id), r.reason) for r in rejects.collect())
+    assert left == [("a", "None", "no_id"), ("a", "a_3", "duplicate_id_in_batch"), ("a", "a_b_1", "duplicate_url"), ("a_b", "a_b_2", "duplicate_id_in_batch")]
+
+
 def test_insert_new_only_rejects_clashes(spark, tmp_path):
     """Invented rows: stored a1 (url u1); the call brings a clash on a stored id,
     a clash on a stored URL, two records sharing an id, two sharing a URL, an
     exact copy and empty-URL rows, which never clash by URL."""
-    def row(i, url, title="t"):
-        r = {n: None for n in CATALOG_NAMES}
-        r.update(id=i, source="s", product_url=url, image_url="", brand="b", title=title,
-                 gender="man", metadata="{}", second_hand=False, country="CA",
-                 created_at=RUN_TS)
-        return r
-
     path = str(tmp_path / "catalog")
     C.create_catalog(spark.createDataFrame([row("a1", "u1")], C.CATALOG_SCHEMA), path)
     records = [row("a1", "u9"), row("b1", "u1"), row("c1", "u2", "x"), row("c1", "u3", "y"),
@@ -205,7 +220,8 @@ def test_insert_new_only_rejects_clashes(spark, tmp_path):
                                 run_dir=str(tmp_path / "run"))
     got = sorted((r.id, r.product_url, r.reason) for r in rejects.collect())
     assert got == [("a1", "u9", "duplicate_id"), ("b1", "u1", "duplicate_url"),
-                   ("c1", "u3", "duplicate_id_in_batch"), ("d2", "u4", "duplicate_url_in_batch")]
+                   ("c1", "u3", "duplicate_id_in_batch"), ("d2", "u4", "duplicate_url_in_batch"),
+                   ("e1", "u5", "duplicate_id_in_batch")]
     table = sorted((r.id, r.product_url) for r in C.read_catalog(spark, path).collect())
     assert table == [("a1", "u1"), ("c1", "u2"), ("d1", "u4"), ("e1", "u5"), ("f1", ""), ("f2", "")]
     again = Y.insert_new_only(spark, path, spark.createDataFrame(records, C.CATALOG_SCHEMA),
