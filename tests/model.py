@@ -14,7 +14,7 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 
-from catalogflow.functions.html import html_text_python
+from .html_model import html_text
 
 PAGE_SIZE = 250
 WS_CHARS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
@@ -271,7 +271,7 @@ def normalize(raw, store, rates, taxonomy):
     return dict(
         id=f"{raw['source']}_{raw['id']}", product_url=url, affiliate_url=None,
         image_url=image_url, brand=store["brand"], title=raw["title"],
-        description=html_text_python(raw["body_html"]),
+        description=html_text(raw["body_html"]),
         category=categorize(raw["product_type"], raw["tags"], taxonomy),
         gender=store["gender"], metadata=metadata(raw), size=sizes(raw["variants"]),
         second_hand=store["second_hand"], country=store["country"],

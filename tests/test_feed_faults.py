@@ -43,7 +43,8 @@ def test_pages_hold_one_json_object(spark, body, reason):
 @pytest.mark.parametrize("body, text", [
     ("<b " + "x" * 50_000 + ">bold</b> end", "bold end"),
     ("<b " + "a=1 " * 20_000 + ">bold</b> end", "bold end"),
-    ("Sizes S<M run small " + "x" * 50_000, "Sizes S<M run small " + "x" * 50_000),
+    # A cut-off tag reaches to the end.
+    ("Sizes S<M run small " + "x" * 50_000, "Sizes S"),
     ("A &AMP; B", "A & B"), ("&COPY; x", "© x"), ("a<3 b &eacute;", "a<3 b é"),
     ("<!-->seen", "seen"), ("<!-- a --!>seen", "seen"), ('<a title="1 > 0">x</a>', "x"), ("one<!-- -->two", "one two"),
 ])
