@@ -36,7 +36,7 @@ from ..operators import sync as S
 from ..sinks import catalog as C
 from ..session import checkpoint_root, new_work_dir
 from ..sources import feed
-from ..tables import CATALOG_NAMES
+from ..tables import CATALOG_NAMES, CATALOG_SCHEMA
 
 DEFAULT_RUN_TS = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -267,21 +267,22 @@ def _stage(spark, inputs, catalog_path, options, run_dir, runs) -> None:
     C.write_table(sync_rejects(b, surviving, planned), f"{run_dir}/rejects")
     plan = Plan(plan.keep, permits, stale, surviving, new)
     C.write_table(run_summary(b, plan, catalog, inputs.stores), f"{run_dir}/run_summary")
-    # Sources with deletions get their partition rewritten: survivors plus new rows.
-    deleting = stale.select("source").distinct()
-    rewrite = (catalog.join(deleting, "source", "left_semi").join(stale.select("id"), "id", "left_anti")
-               .unionByName(new.join(deleting, "source", "left_semi")))
-    C.write_table(rewrite.select(*CATALOG_NAMES), f"{run_dir}/rewrite")
-    C.write_table(deleting, f"{run_dir}/rewrite_sources")
-    C.write_table(new.join(deleting, "source", "left_anti"), f"{run_dir}/append")
+    # Parts with deletions get rewritten: their survivors plus the new rows that belong there.
+    parts = stage("rewrite_parts", C.placed(stale, catalog_path).select(*C.PART_KEY).distinct())
+    placed = C.placed(new, catalog_path)
+    rewrite = _without(spark, catalog_path, parts, stale).unionByName(placed.join(parts, C.PART_KEY, "left_semi").select(*CATALOG_NAMES))
+    C.write_table(rewrite, f"{run_dir}/rewrite")
+    C.write_table(placed.join(parts, C.PART_KEY, "left_anti").select(*CATALOG_NAMES), f"{run_dir}/append")
+
+
+def _without(spark: SparkSession, catalog_path: str, parts: DataFrame, stale: DataFrame) -> DataFrame:
+    """The rows of some parts of the catalog that aren't stale."""
+    stored = C.read_catalog(spark, catalog_path, with_part=True).join(parts, C.PART_KEY, "left_semi")
+    return stored.join(stale.select("source", "id"), ["source", "id"], "left_anti").select(*CATALOG_NAMES)
 
 
 def _commit(spark, catalog_path, run_dir) -> None:
-    rewrite = spark.read.parquet(f"{run_dir}/rewrite")
-    C.replace_sources(rewrite, catalog_path)
-    filled = rewrite.select("source").distinct()
-    emptied = spark.read.parquet(f"{run_dir}/rewrite_sources").join(filled, "source", "left_anti")
-    C.empty_sources(spark, catalog_path, C.collect_names(emptied))
+    C.replace_parts(spark.read.schema(CATALOG_SCHEMA).parquet(f"{run_dir}/rewrite"), spark.read.parquet(f"{run_dir}/rewrite_parts"), catalog_path)
     # Appends are guarded by id, so repeating the commit adds nothing twice.
     append = spark.read.parquet(f"{run_dir}/append")
     stored_ids = C.read_catalog(spark, catalog_path).select("id")
@@ -374,17 +375,9 @@ def insert_new_only(spark: SparkSession, catalog_path: str, records: DataFrame,
 
 def delete_stale(spark: SparkSession, catalog_path: str, stale: DataFrame,
                  run_dir: str | None = None) -> None:
-    """Remove the ``stale`` (source, id) rows; only their sources are rewritten,
-    and a source left with no rows is emptied."""
+    """Remove the ``stale`` (source, id) rows; only the parts that hold them are rewritten,
+    and a part left with no rows is emptied."""
     run_dir = run_dir or new_work_dir(spark, "delete")
-    catalog = C.read_catalog(spark, catalog_path)
-    stale_ids = stale.select("source", "id")
-    C.write_table(stale_ids.select("source").distinct(), f"{run_dir}/rewrite_sources")
-    sources = spark.read.parquet(f"{run_dir}/rewrite_sources")
-    keep = catalog.join(sources, "source", "left_semi").join(stale_ids, ["source", "id"],
-                                                             "left_anti")
-    C.write_table(keep.select(*CATALOG_NAMES), f"{run_dir}/rewrite")
-    rewrite = spark.read.parquet(f"{run_dir}/rewrite")
-    C.replace_sources(rewrite, catalog_path)
-    emptied = sources.join(rewrite.select("source").distinct(), "source", "left_anti")
-    C.empty_sources(spark, catalog_path, C.collect_names(emptied))
+    stage = _stager(spark, run_dir)
+    stale = stage("stale", C.placed(stale.select("source", "id"), catalog_path))
+    C.replace_parts(stage("rewrite", _without(spark, catalog_path, stale.select(*C.PART_KEY).distinct(), stale)), stale, catalog_path)

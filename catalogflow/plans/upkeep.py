@@ -1,7 +1,7 @@
 """Jobs that change stored catalog rows, which the daily sync never does.
 
 Both stage the rows they touch under a run folder, and then rewrite only the
-stores in which a row differs. A second run finds nothing to change.
+parts of the catalog in which a row differs. A second run finds nothing to change.
 """
 
 from __future__ import annotations
@@ -31,11 +31,12 @@ def _with_image_vectors(rows: DataFrame, contents: DataFrame, encoder) -> DataFr
 
 
 def _write_back(spark: SparkSession, catalog_path: str, run_dir: str, touched: DataFrame, rest: DataFrame) -> None:
-    """Rewrite the stores with a touched row that ``differs``: their touched rows and the rest."""
-    touched = _staged(touched, f"{run_dir}/touched")
-    stores = touched.where("differs").select("source").distinct()
-    rows = touched.select(*CATALOG_NAMES).unionByName(rest.select(*CATALOG_NAMES)).join(stores, "source", "left_semi")
-    C.replace_sources(_staged(rows, f"{run_dir}/rewrite"), catalog_path)
+    """Rewrite the parts of the catalog with a touched row that ``differs``: their touched rows and the rest."""
+    touched = _staged(C.placed(touched, catalog_path), f"{run_dir}/touched")
+    parts = touched.where("differs").select(*C.PART_KEY).distinct()
+    rows = (touched.select(*CATALOG_NAMES, "part").unionByName(C.placed(rest.select(*CATALOG_NAMES), catalog_path))
+            .join(parts, C.PART_KEY, "left_semi").select(*CATALOG_NAMES))
+    C.replace_parts(_staged(rows, f"{run_dir}/rewrite"), parts, catalog_path)
 
 
 def _usable(vector: str, dim: int) -> Column:
