@@ -1,10 +1,12 @@
 """A quality score from compression: does a text pack better beside good texts or beside bad ones?
 
-Two zstandard dictionaries hold labelled good and bad text. Each chunk of a text
-is compressed with both, and the difference in size, as a share of the text,
-is turned into a probability by a logistic curve fitted on other labelled texts.
+For each language, guessed from a text's own common words, two zstandard
+dictionaries hold labelled good and bad text. Each chunk of a text is compressed
+with both, and the difference in size, as a share of the text, is turned into a
+probability by a logistic curve fitted on other labelled texts of that language.
 """
 
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -15,11 +17,19 @@ from pyspark.sql import functions as F
 
 from catalogflow.llm.labelled import fold, labelled_sample
 from catalogflow.llm.texts import per_text
+from catalogflow.llm.toxicity import COMMON, NOT_WORD
 
-# Larger dictionaries, with a snippet of every text, told good texts from bad ones less well.
-DICTIONARY_BYTES = 64 << 10
-SNIPPET_BYTES = 512
+DICTIONARY_BYTES = 128 << 10
 CHUNK_BYTES = 4_096
+LANGUAGE_OF = {word.encode(): name for name, words in COMMON.items() for word in words.split()}
+# A language with fewer labelled texts of either kind is scored like texts in all languages together.
+LEAST_TEXTS = 20
+
+
+def language(text: str) -> str:
+    """The language whose common words are most frequent; none if there are no such words."""
+    words = text.encode().lower().translate(NOT_WORD).split()
+    return max(Counter(map(LANGUAGE_OF.__getitem__, filter(LANGUAGE_OF.__contains__, words))).items(), key=lambda x: (x[1], x[0]), default=("", 0))[0]
 
 
 def packer(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -45,22 +55,22 @@ class CompressionClassifier:
         return lambda text: float(1 / (1 + np.exp(-np.clip(self.slope * lean(text, good, bad) + self.offset, -30, 30))))
 
 
-def fit(texts: list[str], labels: list[int]) -> CompressionClassifier:
+def fit_one(texts: list[str], labels: list[int], dictionary_bytes: int = DICTIONARY_BYTES) -> CompressionClassifier:
     """Even texts fill the dictionaries, odd ones the curve.
 
-    A dictionary holds snippets of about 127 texts of its kind; further even texts are not used.
+    Each even text has its middle in a dictionary, all equally long, so that no text is left out.
 
     Without labelled texts of both kinds every score is the share of good ones (0.5 if there are none).
     """
     def dictionary(label: int) -> bytes:
         own = [text.encode() for text, known in list(zip(texts, labels))[::2] if known == label]
-        size = max(SNIPPET_BYTES, DICTIONARY_BYTES // max(1, len(own)))
-        middle = [data[max(0, (len(data) - size) // 2):][:size] for data in own]
-        return b"\n".join(middle)[:DICTIONARY_BYTES].ljust(8)
+        size = dictionary_bytes // max(1, len(own))
+        return b"\n".join(data[max(0, (len(data) - size) // 2):][:size] for data in own).ljust(8)
 
     good, bad = dictionary(1), dictionary(0)
     y = np.array(labels[1::2], float)
-    x = np.array([lean(text, packer_good, packer_bad) for packer_good, packer_bad in [(packer(good), packer(bad))] for text in texts[1::2]])
+    packer_good, packer_bad = packer(good), packer(bad)
+    x = np.array([lean(text, packer_good, packer_bad) for text in texts[1::2]])
     share = (y.sum() + 1) / (len(y) + 2)
     slope, offset = 0.0, float(np.log(share / (1 - share)))
     if 0 < y.sum() < len(y):
@@ -77,17 +87,37 @@ def fit(texts: list[str], labels: list[int]) -> CompressionClassifier:
     return CompressionClassifier(good, bad, slope, offset)
 
 
+def fit(texts: list[str], labels: list[int], dictionary_bytes: int = DICTIONARY_BYTES) -> dict[str, CompressionClassifier]:
+    """A classifier for each language with enough labelled texts, and one under "" for all others."""
+    spoken = list(map(language, texts))
+    models = {"": fit_one(texts, labels, dictionary_bytes)}
+    for name in COMMON:
+        own = [(text, label) for text, label, said in zip(texts, labels, spoken) if said == name]
+        good = sum(label for _, label in own)
+        if min(good, len(own) - good) >= LEAST_TEXTS:
+            # Good and bad texts take turns, so that dictionaries and curve get half of each.
+            own = sorted(enumerate(own), key=lambda x: (x[1][1], x[0]))
+            models[name] = fit_one(*zip(*(pair for _, pair in own)), dictionary_bytes)
+    return models
+
+
+def scorer(models: dict[str, CompressionClassifier]) -> Callable[[str], float]:
+    score = {name: model.scorer() for name, model in models.items()}
+    return lambda text: score.get(language(text), score[""])(text)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2,
-                  per_class: int = 1_000, threshold: float = 0.7) -> DataFrame:
+                  per_class: int = 2_000, dictionary_bytes: int = DICTIONARY_BYTES, threshold: float = 0.7) -> DataFrame:
     """One row per document with a quality score from its text alone, and whether its label was held out from fitting.
 
-    The fit uses up to ``per_class`` labelled texts of each kind. Empty and null
-    texts get the score of a text that leans to neither side.
+    The fit uses up to ``per_class`` labelled texts of each kind, and parts of them
+    that fill dictionaries of ``dictionary_bytes``. Empty and null texts get the score
+    of a text that leans to neither side.
     """
-    model = fit(*labelled_sample(docs, labels, "quality", folds, held_out, per_class))
+    models = fit(*labelled_sample(docs, labels, "quality", folds, held_out, per_class), dictionary_bytes)
 
     def start():
-        score = model.scorer()
+        score = scorer(models)
         return lambda text: (score(text),)
 
     score: Column = per_text("score double", start)(docs["text"])["score"]
