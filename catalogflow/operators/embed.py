@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import is_blank
-from ..sources.images import image_fetch
+from ..sources.images import good_attempt, image_fetch
 
-__all__ = ["StandInEncoder", "BatchEncoder", "embedding_gate", "embed_images", "embed_texts",
+__all__ = ["StandInEncoder", "BatchEncoder", "embedding_gate", "embed_images", "embed_texts", "image_vectors",
            "finalize_records", "finalize_vector", "text_input", "image_fetch", "VECTOR"]
 
 TEXT_CHARS = 500
@@ -95,19 +95,40 @@ def embedding_gate(new_rows: DataFrame, embeddings_on: bool = True) -> DataFrame
         "eligible", F.lit(bool(embeddings_on)) & (F.col("image_url") != ""))
 
 
-def embed_images(eligible: DataFrame, images: DataFrame, encoder) -> DataFrame:
-    """(id, image_embedding) for eligible rows.
+# URLs are looked up by a hash of so many values: one bit each, 16 MB in all.
+URL_BITS = 1 << 27
+
+
+def _of_urls(attempts: DataFrame, urls: DataFrame) -> DataFrame:
+    """The attempts for the given ``urls``, and by chance a few others, found without a shuffle.
+
+    A bit for the hash of each URL goes to every task. However many URLs there are, the bits take 16 MB at most.
+    """
+    number = F.pmod(F.xxhash64("url"), F.lit(URL_BITS)) + 1
+    bits = (urls.select(F.bitmap_bucket_number(number).alias("_bucket"), F.bitmap_bit_position(number).alias("_bit"))
+            .groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits")))
+    place = F.bitmap_bit_position(number).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(place, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, place % 8) == 1
+    return (attempts.withColumn("_bucket", F.bitmap_bucket_number(number)).join(F.broadcast(bits), "_bucket")
+            .where(is_set).drop("_bucket", "_bits"))
 
-    Only landed attempts of the needed URLs are resolved; vectors are computed
-    once per distinct URL right after resolution, so image bytes are never
-    shuffled a second time, and then joined back to the rows.
+
+def image_vectors(urls: DataFrame, images: DataFrame, encoder) -> DataFrame:
+    """(url, image_embedding) for the distinct ``url`` values that have a good download in ``images``.
+
+    Pictures are encoded where they are read: only their vectors are shuffled, to keep that of the first good attempt.
     """
-    needed = eligible.select(F.col("image_url").alias("url")).distinct()
-    attempts = images.join(needed, "url", "left_semi")
-    resolved = image_fetch(attempts).select("url", "content")
-    vectors = encoder.encode(resolved, "content", "image_embedding").select("url", "image_embedding")
-    return (eligible.select("id", F.col("image_url").alias("url"))
-            .join(vectors, "url", "left").select("id", "image_embedding"))
+    attempts = _of_urls(images.where(good_attempt()).select("url", "attempt", "fetched_at", "content"), urls)
+    vectors = encoder.encode(attempts, "content", "image_embedding").drop("content")
+    first = vectors.groupBy("url").agg(F.min_by("image_embedding", F.struct("attempt", "fetched_at")).alias("image_embedding"))
+    return first.join(urls, "url", "left_semi")
+
+
+def embed_images(eligible: DataFrame, images: DataFrame, encoder) -> DataFrame:
+    """(id, image_embedding) for eligible rows; vectors are computed once per landed picture and joined by URL."""
+    rows = eligible.select("id", F.col("image_url").alias("url"))
+    return rows.join(image_vectors(rows.select("url").distinct(), images, encoder), "url", "left").select("id", "image_embedding")
 
 
 def text_input(info: Column) -> Column:

@@ -162,9 +162,7 @@ def new_records(new: DataFrame, images: DataFrame | None, options: SyncOptions)
     rows = encoder.encode(gated.withColumn("_text", text_in), "_text", "info_embedding").drop("_text")
     if options.embeddings_on and images is not None:
         urls = gated.where("eligible").select(F.col("image_url").alias("url")).distinct()
-        resolved = E.image_fetch(images.join(urls, "url", "left_semi")).select("url", "content")
-        vectors = encoder.encode(resolved, "content", "image_embedding").select(
-            F.col("url").alias("_url"), "image_embedding")
+        vectors = E.image_vectors(urls, images, encoder).withColumnRenamed("url", "_url")
         # Rows without an image URL would all meet in one key of the join.
         rows = (rows.where("eligible").join(vectors, F.col("image_url") == F.col("_url"), "left").drop("_url")
                 .unionByName(rows.where("not eligible").withColumn("image_embedding", F.lit(None).cast(E.VECTOR))))

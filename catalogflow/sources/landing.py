@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.reports import url_host
 from ..tables import FEED_PAGES_SCHEMA, IMAGES_SCHEMA
 from .feed import PAGE_SIZE
 from .images import JPEG_MAGIC_HEX, PNG_MAGIC_HEX
@@ -144,11 +145,20 @@ def download_image(url, fetch: Fetch, attempts: int = 3, backoff: float = 1.0):
 
 
 def land_images(urls: DataFrame, fetch: Fetch | None = None, attempts: int = 3,
-                backoff: float = 1.0, parallelism: int = 8) -> DataFrame:
-    """Download each distinct URL of the ``url`` column; one row per attempt."""
+                backoff: float = 1.0, parallelism: int | None = None, per_host: int = 8) -> DataFrame:
+    """Download each distinct URL of the ``url`` column; one row per attempt.
+
+    There are as many tasks as the cluster has cores, but no more than ``per_host``
+    for each host, and a host's images are dealt to so many tasks at most.
+    """
     fetch = fetch or http_fetch(20.0)
-    # A fixed round-robin spread: AQE never merges it, so downloads stay parallel.
-    spread = urls.select("url").where(F.col("url") != "").distinct().repartition(parallelism)
+    host = F.coalesce(url_host(F.col("url")), F.lit(""))
+    wanted = urls.select("url").where(F.col("url") != "").distinct().withColumn("host", host)
+    if parallelism is None:
+        hosts = wanted.agg(F.approx_count_distinct("host")).first()[0]
+        parallelism = max(1, min(urls.sparkSession.sparkContext.defaultParallelism, hosts * per_host))
+    # A numbered spread: AQE never merges it, so downloads stay parallel.
+    spread = wanted.repartition(parallelism, "host", F.pmod(F.xxhash64("url"), F.lit(per_host))).select("url")
 
     def download(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

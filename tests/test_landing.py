@@ -2,8 +2,13 @@
 
 import datetime as dt
 import json
+import re
 
+from pyspark.sql import functions as F
+
+from catalogflow.operators.embed import StandInEncoder, embed_images
 from catalogflow.sources import feed
+from catalogflow.sources.feed_source import StoreFeed, feed_options
 from catalogflow.sources.landing import land_feeds, land_images
 
 RUN = dt.datetime(2026, 3, 2)
@@ -72,3 +77,42 @@ def test_image_attempts(spark):
     res = {r.url: r for r in image_fetch(landed).collect()}
     assert res["u2"].attempts == 3 and res["u2"].content == JPEG and res["u2"].error is None
     assert res["u3"].content is None and res["u3"].error == "timeout" and res["u3"].attempts == 3
+
+
+def test_feeds_as_a_data_source(spark):
+    a, b = "https://a.example", "https://b.example"
+    responses = {url(a, 1): [(200, page(250), None)], url(a, 2): [(200, page(3), None)], url(b, 1): [(503, b"busy", None), (200, page(1), None)]}
+
+    class ScriptedFeed(StoreFeed):
+        def fetcher(self):
+            return scripted(responses)
+
+    spark.dataSource.register(ScriptedFeed)
+    options = feed_options(stores(spark, "a", "b", "c"), RUN)
+    pages = spark.read.format("store_feed").options(**options, pause=0).load()
+    assert pages.rdd.getNumPartitions() == 3
+    found = sorted((r.source, r.page, r.status, r.run_at) for r in pages.collect())
+    assert found == [("a", 1, 200, RUN), ("a", 2, 200, RUN), ("b", 1, 200, RUN), ("b", 1, 503, RUN)] + [("c", 1, 404, RUN)] * 3
+
+
+def test_downloads_follow_the_hosts(spark):
+    urls = spark.createDataFrame([(f"https://{host}.example/{k}.jpg",) for host in "ab" for k in range(50)], "url string")
+    landed = land_images(urls, fetch=scripted({}), attempts=1, per_host=1)
+    assert landed.rdd.getNumPartitions() == min(2, spark.sparkContext.defaultParallelism)
+    found = landed.select(F.substring("url", 9, 1), F.spark_partition_id()).collect()
+    assert len(found) == 100 and len({tuple(r) for r in found}) == 2
+
+
+def test_pictures_are_encoded_where_they_are_read(spark, tmp_path):
+    rows = [(f"u{k}", attempt, RUN, 200, JPEG + bytes([k, attempt]) if attempt > k % 3 else b"<html>", None) for k in range(60) for attempt in (1, 2, 3, 3)]
+    spark.createDataFrame(rows, "url string, attempt int, fetched_at timestamp, status int, content binary, error string").write.parquet(f"{tmp_path}/images")
+    eligible = spark.createDataFrame([(str(k), f"u{k // 2}") for k in range(40)] + [("x", "never landed")], "id string, image_url string")
+    encoder = StandInEncoder(16)
+    vectors = embed_images(eligible, spark.read.parquet(f"{tmp_path}/images"), encoder)
+    found = {r["id"]: r["image_embedding"] for r in vectors.collect()}
+    chosen = [(str(k), JPEG + bytes([k // 2, k // 2 % 3 + 1])) for k in range(40)]
+    wanted = encoder.encode(spark.createDataFrame(chosen, "id string, content binary"), "content", "v")
+    assert found == {r["id"]: r["v"] for r in wanted.collect()} | {"x": None}
+    plan = vectors._jdf.queryExecution().explainString(vectors._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert shuffled and not any("content" in columns for columns in shuffled)
