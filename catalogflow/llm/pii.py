@@ -1,15 +1,16 @@
 """Personal data: strict patterns, and a character model for what they miss.
 
 A small bidirectional LSTM reads windows of characters and a conditional random
-field picks the best sequence of tags. Windows overlap; each character is
-decided by the window in whose middle it stands, so a span may be longer than a
-window. Everything the model looks for holds a digit or an ``@``, so only windows
-near one are read.
+field picks the best sequence of tags. Windows overlap, so that two of them tag each
+character. Over the whole text their tags count as votes: a number or address is
+personal data if at least half of the votes for its characters say so. Everything
+the model looks for holds a digit or an ``@``, so only windows near one are read.
 """
 
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -181,7 +182,7 @@ def train(examples: list[tuple[str, list[Span]]], epochs: int = 20, batch: int =
     return model
 
 
-def labelled_examples(count: int = 768, seed: int = 11) -> list[tuple[str, list[Span]]]:
+def labelled_examples(count: int = 2_560, seed: int = 11) -> list[tuple[str, list[Span]]]:
     """Windows of made-up prose with made-up personal data at known places, and with numbers that are none."""
     rng = np.random.default_rng(seed)
     pick = lambda options: options[rng.integers(len(options))]
@@ -198,9 +199,10 @@ def labelled_examples(count: int = 768, seed: int = 11) -> list[tuple[str, list[
         if kind == 1:
             return ".".join(str(n) for n in rng.integers(0, 256, 4))
         if kind == 2:
-            return pick(["", " ", "-"]).join(number(4) for _ in range(4))
-        area = number(3)
-        return pick([f"+{number(1)} ({area}) ", f"+{number(2)} {area} ", f"({area}) ", f"{area}-"]) + number(3) + "-" + number(4)
+            return pick([pick(["", " ", "-"]).join(number(4) for _ in range(4))] * 4 + [pick(["", " ", "-"]).join(map(number, (4, 6, 5)))])
+        area, mark = number(3), pick(["-", "-", ".", " "])
+        return pick([f"+{number(1)} ({area}) {number(3)}-{number(4)}", f"+{number(2)} {area} {number(3)}-{number(4)}", f"({area}) {number(3)}-{number(4)}",
+                     mark.join([area, number(3), number(4)]), mark.join([area, number(3), number(4)]), " ".join(number(2) for _ in range(5))])
 
     def harmless() -> str:
         return pick([number(rng.integers(1, 6)), f"{number(1)}.{number(1)}", f"{number(1)}.{number(1)}.{number(2)}",
@@ -212,8 +214,9 @@ def labelled_examples(count: int = 768, seed: int = 11) -> list[tuple[str, list[
         lead = rng.integers(0, 6)
         for place in range(14):
             if place == lead and rng.random() < 0.75:
-                piece = personal(kind)
-                spans = [(kind, len(text), len(text) + len(piece))]
+                piece, joined = personal(kind), pick(["", "", "", letters(2, 7) + pick("=:")])
+                spans = [(kind, len(text) + len(joined), len(text) + len(joined) + len(piece))]
+                piece = joined + piece
             else:
                 piece = harmless() if rng.random() < 0.15 else word()
             text += piece + pick([" ", " ", " ", " ", "\n", ". "])
@@ -222,62 +225,85 @@ def labelled_examples(count: int = 768, seed: int = 11) -> list[tuple[str, list[
     return examples
 
 
-# What a tagged stretch must look like as a whole to count.
-SHAPES = (re.compile(r"[^@\s]+@[^@\s]+\.[^@\s]+"), re.compile(r"(?!)"), re.compile(r"[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}"),
-          re.compile(r"(?:\+[0-9]{1,3} ?)?\(?[0-9]{2,4}\)?[ -][0-9]{3,4}-[0-9]{3,4}"))
-EDGES = " \t\r\n.,;:!?\"'#*%&$|<>"
+# Numbers with their separators, and the characters that can't stand in an address.
+NUMBERS = re.compile(r"[0-9]++(?:[ ().-]{1,2}[0-9]++)*+")
+GROUP = re.compile(r"[0-9]+")
+OUTSIDE = frozenset(" \t\r\n,;:!?\"'#*%&$|<>()[]=@")
+CARD_DIGITS, PHONE_DIGITS = range(15, 20), range(9, 16)
 
 
-def model_spans(texts: list[str], model: Tagger) -> list[list[Span]]:
-    """What the model tags in each text, widened to whole words and checked for shape."""
-    jobs, windows = [], []
+def tagged(texts: list[str], model: Tagger) -> dict[int, np.ndarray]:
+    """For each text with a tag: how often each kind was voted for, up to and including each character."""
+    owners, places, windows = [], [], []
+    side = (WINDOW - MIDDLE) // 2
     for number, text in enumerate(texts):
         near = {m.start() // MIDDLE for m in NEAR.finditer(text)}
-        near = sorted({k + d for k in near for d in (-1, 0, 1) if 0 <= (k + d) * MIDDLE < len(text)})
-        if near:
-            side = (WINDOW - MIDDLE) // 2
+        near = np.array(sorted({k + d for k in near for d in (-1, 0, 1) if 0 <= (k + d) * MIDDLE < len(text)}), np.int64)
+        if len(near):
             padded = np.pad(classes(text), (side, WINDOW), constant_values=PADDING)
-            jobs += [(number, k) for k in near]
-            windows.append(padded[np.array(near)[:, None] * MIDDLE + np.arange(WINDOW)])
-    found: list[list[Span]] = [[] for _ in texts]
-    if not jobs:
-        return found
-    side = (WINDOW - MIDDLE) // 2
-    x = np.concatenate(windows)
-    tags = np.concatenate([model.tags(x[at:at + 1_024])[:, side:side + MIDDLE] for at in range(0, len(x), 1_024)])
-    runs: dict[int, list[Span]] = {}
-    for row in np.flatnonzero(tags.any(axis=1)):
-        number, k = jobs[row]
-        edges = np.flatnonzero(np.diff(tags[row], prepend=-1, append=-1))
-        own = runs.setdefault(number, [])
-        for start, end in zip(edges[:-1], edges[1:]):
-            if (tag := tags[row, start]) and own and own[-1][0] == tag - 1 and own[-1][2] == k * MIDDLE + start:
-                own[-1] = (own[-1][0], own[-1][1], int(k * MIDDLE + end))
-            elif tag:
-                own.append((int(tag) - 1, int(k * MIDDLE + start), int(k * MIDDLE + end)))
-    for number, spans in runs.items():
-        text = texts[number]
-        for kind, start, end in spans:
-            end = min(end, len(text))
-            # No single word of personal data is longer than a window.
-            start = max((text.rfind(c, max(0, start - WINDOW), start) for c in " \n\t"), default=-1) + 1 if start and not text[start - 1].isspace() else start
-            more = re.compile(r"\S*").match(text, end, end + WINDOW).end()
-            piece = text[start:more]
-            start += len(piece) - len(piece.lstrip(EDGES))
-            piece = piece.strip(EDGES)
-            if SHAPES[kind].fullmatch(piece):
-                found[number].append((kind, start, start + len(piece)))
-    return found
+            owners.append(np.full(len(near), number))
+            places.append(near * MIDDLE)
+            windows.append(padded[near[:, None] * MIDDLE + np.arange(WINDOW)])
+    if not owners:
+        return {}
+    owner, place, x = map(np.concatenate, (owners, places, windows))
+    tags = np.concatenate([model.tags(x[at:at + 1_024]) for at in range(0, len(x), 1_024)])
+    votes: dict[int, np.ndarray] = {}
+    for number in np.unique(owner[tags.any(axis=1)]).tolist():
+        rows = slice(*np.searchsorted(owner, (number, number + 1)))
+        row, column = np.nonzero(tags[rows])
+        counts = np.zeros((len(KINDS), len(texts[number]) + 2 * WINDOW), np.int32)
+        np.add.at(counts, (tags[rows][row, column] - 1, place[rows][row] + column), 1)
+        # Places in the windows are ahead of those in the text by the padding.
+        votes[number] = counts.cumsum(axis=1)[:, side - 1:] if side else counts.cumsum(axis=1)
+    return votes
+
+
+def voted_spans(text: str, votes: np.ndarray) -> Iterator[Span]:
+    """The numbers and addresses of a text that the votes make personal data."""
+    agreed = lambda kind, start, end: votes[kind, end] - votes[kind, start] >= end - start
+    at = free = -1
+    while (at := text.find("@", max(at + 1, free))) >= 0:
+        start, end = at, at + 1
+        while start > max(free, 0) and text[start - 1] not in OUTSIDE:
+            start -= 1
+        while end < len(text) and text[end] not in OUTSIDE:
+            end += 1
+        free, end = end, end - (text[end - 1] in ".-")
+        if start < at and "." in text[at + 2:end - 1] and agreed(0, start, end):
+            yield 0, start, end
+    for run in NUMBERS.finditer(text):
+        if run.end() - run.start() < min(PHONE_DIGITS):
+            continue
+        groups = [m.span() for m in GROUP.finditer(text, *run.span())]
+        for kind, sizes in ((2, CARD_DIGITS), (3, PHONE_DIGITS)):
+            # Neighbouring groups that are voted for make one number.
+            for own, members in groupby(groups, lambda group: agreed(kind, *group)):
+                members = list(members)
+                start, end = members[0][0], members[-1][1]
+                lengths = [b - a for a, b in members]
+                # A row of years isn't a phone number, nor is a number without any separator or plus sign.
+                phone = {*lengths} != {4} and (len(members) > 1 or text[max(0, start - 1)] == "+")
+                if own and sum(lengths) in sizes and (kind == 2 or phone):
+                    while start and text[start - 1] in "+(":
+                        start -= 1
+                    yield kind, start, end
 
 
 def all_spans(texts: list[str], model: Tagger) -> Iterator[tuple[list[Span], list[Span]]]:
     """For each text the patterns' spans, and these with the model's that touch none of them."""
-    for text, more in zip(texts, model_spans(texts, model)):
+    votes = tagged(texts, model)
+    for number, text in enumerate(texts):
         base = pattern_spans(text)
         merged = list(base)
-        for span in sorted(set(more), key=lambda s: s[1]):
-            if all(span[2] <= start or end <= span[1] for _, start, end in merged):
-                merged.append(span)
+        if number in votes:
+            taken = bytearray(len(text))
+            for _, start, end in base:
+                taken[start:end] = b"\1" * (end - start)
+            for kind, start, end in voted_spans(text, votes[number]):
+                if 1 not in taken[start:end]:
+                    taken[start:end] = b"\1" * (end - start)
+                    merged.append((kind, start, end))
         yield base, sorted(merged)
 
 
