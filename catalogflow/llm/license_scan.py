@@ -26,6 +26,17 @@ NOTICES = {
     "redistribution and use in source and binary forms": ("bsd", 0.9),
     "all rights reserved": ("reserved", 0.5),
 }
+# Short names and other spellings.
+NOTICES |= {
+    f"{name}{version}": (label, 0.8) for name, label in (("gpl", "gpl"), ("lgpl", "lgpl"), ("agpl", "agpl"))
+    for version in ("v2", "v3", " v2", " v3", "2", "3", " license", " licence")
+}
+NOTICES |= {
+    "gnu gpl": ("gpl", 0.8), "gnu lgpl": ("lgpl", 0.8), "gnu agpl": ("agpl", 0.8), "apache 2 0": ("apache", 0.8),
+    "bsd 2 clause": ("bsd", 0.8), "bsd 3 clause": ("bsd", 0.8), "2 clause bsd": ("bsd", 0.8), "3 clause bsd": ("bsd", 0.8),
+    "the unlicense": ("public-domain", 0.8), "unlicense org": ("public-domain", 0.8), "mpl 2 0": ("mpl", 0.8), "epl 2 0": ("epl", 0.8),
+    "mit licensed": ("mit", 0.8), "mit licence": ("mit", 0.8), "apache licence": ("apache", 0.8), "general public licence": ("gpl", 0.8),
+}
 # Creative Commons licences are named by letters, by words or by their address.
 CONDITIONS = {
     "nc": ("nc", "noncommercial", "non commercial"), "sa": ("sa", "sharealike", "share alike"),
@@ -47,11 +58,13 @@ FAMILIES = {
     "mit": ("mit", PERMISSIVE), "apache": ("apache", PERMISSIVE), "bsd": ("bsd", PERMISSIVE),
     "isc": ("isc", PERMISSIVE), "bsl": ("bsl", PERMISSIVE), "cc0": ("cc0", PERMISSIVE),
     "unlicense": ("public-domain", PERMISSIVE), "cc": ("cc-by", PERMISSIVE),
+    "0bsd": ("bsd", PERMISSIVE),
     "cc-by-sa": ("cc-by-sa", COPYLEFT), "cc-by-nc": ("cc-by-nc", CLOSED), "cc-by-nd": ("cc-by-nd", CLOSED),
     "cc-by-nc-sa": ("cc-by-nc-sa", CLOSED), "cc-by-nc-nd": ("cc-by-nc-nd", CLOSED), "lgpl": ("lgpl", WEAK_COPYLEFT),
     "mpl": ("mpl", WEAK_COPYLEFT), "epl": ("epl", WEAK_COPYLEFT), "gpl": ("gpl", COPYLEFT), "agpl": ("agpl", COPYLEFT),
 }
 PART = re.compile(r"[ \t]*([()]|[a-z0-9+]+(?:[.-]+[a-z0-9+]+)*)", re.IGNORECASE)
+VERSION = re.compile(r"v?[0-9][0-9.]*\+?$")
 BINDS = {"or": 1, "and": 2, "with": 3}
 NOT_WORD = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -60,9 +73,10 @@ FIELDS = ("n_words long, n_base long, first_word long, last_word long, base_labe
 
 
 def family(licence: str) -> tuple[str, int] | None:
-    """The label and terms of the longest known beginning of a licence's name."""
+    """The label and terms of the longest known beginning of a licence's name; a version may be joined to it, as in GPLv2."""
     parts = licence.lower().split("-")[:4]
-    return next((known for n in range(len(parts), 0, -1) if (known := FAMILIES.get("-".join(parts[:n])))), None)
+    names = ["-".join(parts[:n]) for n in range(len(parts), 0, -1)]
+    return next((FAMILIES[name] for name in (*names, VERSION.sub("", parts[0])) if name in FAMILIES), None)
 
 
 def evaluate(expression: str) -> tuple[set[str], int] | None:

@@ -16,8 +16,8 @@ SYMBOLS = b"#*$%&|<>"
 # From so many bytes on, a text's compressed share of its size must lie between these two.
 BANDS = ((0, 0.0, 10.0), (300, 0.48, 0.90), (1_000, 0.44, 0.80), (4_000, 0.40, 0.75), (20_000, 0.36, 0.72), (100_000, 0.28, 0.70))
 CHUNK_BYTES = 4_096
-# A text fails if more than this share of its chunks lies outside the band of their length; clean ones have none there.
-MAX_BAD_CHUNKS = 0.0
+# From so many bytes on, this share of a text's chunks may lie outside the band of their length: long texts may hold a table or a list.
+BAD_CHUNKS = ((0, 0.0), (40_000, 0.1))
 
 FIELDS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "base_failed boolean, kept boolean, compressed_share double, bad_chunk_share double")
@@ -39,13 +39,17 @@ def repeated_window_words(words: Sequence[bytes]) -> int:
     return count
 
 
+def allowed_bad_chunks(size: int, limits: Sequence[tuple[int, float]]) -> float:
+    return max(limit for limit in limits if limit[0] <= size)[1]
+
+
 def in_band(size: int, share: float, bands: Sequence[tuple[int, float, float]]) -> bool:
     _, low, high = max(band for band in bands if band[0] <= size)
     return low <= share <= high
 
 
 def judge(bands: Sequence[tuple[int, float, float]] = BANDS, chunk_bytes: int = CHUNK_BYTES,
-          max_bad_chunks: float = MAX_BAD_CHUNKS) -> Callable[[Column], Column]:
+          bad_chunks: Sequence[tuple[int, float]] = BAD_CHUNKS) -> Callable[[Column], Column]:
     """A column function that measures a text and decides whether to keep it.
 
     Fewer than 50 words, or over half the words in repeated 3-word windows,
@@ -65,7 +69,7 @@ def judge(bands: Sequence[tuple[int, float, float]] = BANDS, chunk_bytes: int =
             share = len(packer.compress(data)) / max(1, len(data))
             chunks = [data[at:at + chunk_bytes] for at in range(0, len(data), chunk_bytes)]
             bad = sum(not in_band(len(chunk), len(packer.compress(chunk)) / len(chunk), bands) for chunk in chunks) / max(1, len(chunks))
-            kept = not failed and in_band(len(data), share, bands) and bad <= max_bad_chunks
+            kept = not failed and in_band(len(data), share, bands) and bad <= allowed_bad_chunks(len(data), bad_chunks)
             return (len(words), len(text) - sum(map(text.count, WHITE_SPACE)),
                     len(data) - len(data.translate(None, SYMBOLS)), len(lines) - len(set(lines)),
                     repeated, failed, kept, share, bad)
