@@ -17,7 +17,8 @@ mostly share their leader, so one row stands for about 35 of them:
 3. Only where groups still share a bucket but differ are single strings compared.
 
 Each task drops repeats among its own rows before they are shuffled, so a passage
-that a third of all documents hold is one row for each portion of text.
+that a third of all documents hold is one row for each ``ROWS_HELD`` rows of a task.
+Where such rows meet again, a bucket is settled piece by piece, so memory stays bounded.
 """
 
 from collections.abc import Iterator
@@ -31,6 +32,8 @@ LENGTH, LEADER = 100, 32
 # Strings whose distances from the leader differ by less than this form a group.
 GROUP = 12
 PORTION = 1 << 20
+# A task holds about so many rows before it drops repeats among them.
+ROWS_HELD = 1 << 19
 NO_ID = -(1 << 63)
 
 # A place is one number that sorts by start: start (30 bits), size (31 bits), what it is (2 bits).
@@ -135,6 +138,28 @@ def compare(bucket: np.ndarray, string: np.ndarray, doc: np.ndarray, where: np.n
         yield batch_of(bucket[told], string[told], doc[told], place(start[told], size[told], SEEN))
 
 
+def combined(rows_of):
+    """As ``rows_of``, but the rows of many portions are compared with each other before they leave the task."""
+    def settle(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = [np.concatenate([batch.column(k).to_numpy() for batch in held]) for k in range(4)]
+        ready = (columns[3] & 3) >= OPEN
+        yield batch_of(*(c[ready] for c in columns))
+        yield from compare(*(c[~ready] for c in columns), final=False)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in rows_of(batches):
+            held.append(batch)
+            size += batch.num_rows
+            if size >= ROWS_HELD:
+                yield from settle(held)
+                held, size = [], 0
+        if held:
+            yield from settle(held)
+
+    return read
+
+
 def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reads documents ``(doc, text)`` and gives the runs of strings that share a leader."""
     for batch in batches:
@@ -161,9 +186,13 @@ def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def compare_sorted(strings: bool):
-    """Reads rows sorted by bucket, whole buckets at a time, and settles them; ``strings`` are cut or stay, none opens."""
+    """Reads rows sorted by bucket and settles them; ``strings`` are cut or stay, none opens.
+
+    Whole buckets are settled at once. Of a bucket with more than ``ROWS_HELD`` rows only those
+    stay in memory that later rows must be compared with.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.empty(0, np.int64)] * 4
+        waiting, size = [], 0
 
         def settle(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
             ready = (columns[3] & 3) >= OPEN
@@ -171,15 +200,42 @@ def compare_sorted(strings: bool):
             for batch in compare(*(c[~ready] for c in columns), final=True):
                 yield batch if not strings else batch.filter(pa.array((batch.column(3).to_numpy() & 3) == CUT))
 
+        def reduce(columns: list[np.ndarray]) -> tuple[list[pa.RecordBatch], list[np.ndarray]]:
+            """What is settled in the first rows of a bucket, and the rows that stand for them."""
+            ready = (columns[3] & 3) >= OPEN
+            done, rest = [batch_of(*(c[ready] for c in columns))], [c[~ready] for c in columns]
+            if strings:
+                new = np.r_[True, rest[1][1:] != rest[1][:-1]][:len(rest[1])]
+                # The last string may go on; its first row stays for the rows to come.
+                last = np.flatnonzero(new)[-1:]
+                done += [b.filter(pa.array((b.column(3).to_numpy() & 3) == CUT)) for b in compare(*rest, final=True)]
+                return done, [c[last] for c in rest]
+            stays = []
+            for batch in compare(*rest, final=False):
+                open_or_cut = (batch.column(3).to_numpy() & 3) >= OPEN
+                done.append(batch.filter(pa.array(open_or_cut)))
+                stays.append([c.to_numpy()[~open_or_cut] for c in batch.columns])
+            return done, [np.concatenate(c) for c in zip(*stays)] if stays else rest
+
         for batch in batches:
             if not batch.num_rows:
                 continue
-            held = [np.concatenate([old, new.to_numpy()]) for old, new in zip(held, batch.columns)]
-            other = np.flatnonzero(held[0] != held[0][-1])
+            columns = [c.to_numpy() for c in batch.columns]
+            other = np.flatnonzero(columns[0] != columns[0][-1])
             cut = other[-1] + 1 if len(other) else 0
-            yield from settle([c[:cut] for c in held])
-            held = [c[cut:] for c in held]
-        yield from settle(held)
+            if waiting and (cut or waiting[-1][0][-1] != columns[0][0]):
+                yield from settle([np.concatenate(c) for c in zip(*waiting, [c[:cut] for c in columns])])
+                waiting, size = [], 0
+            elif cut:
+                yield from settle([c[:cut] for c in columns])
+            waiting.append([c[cut:] for c in columns])
+            size += len(waiting[-1][0])
+            if size > ROWS_HELD:
+                done, left = reduce([np.concatenate(c) for c in zip(*waiting)])
+                yield from done
+                waiting, size = [left] if len(left[0]) else [], len(left[0])
+        if waiting:
+            yield from settle([np.concatenate(c) for c in zip(*waiting)])
 
     return read
 
@@ -261,11 +317,11 @@ def repeated_places(docs: DataFrame) -> DataFrame:
 
     def split(rows: DataFrame, how) -> DataFrame:
         places = docs.join(by_document(rows), "doc", "left").select("doc", "text", "places")
-        return met(places.mapInArrow(opened(how), ROWS))
+        return met(places.mapInArrow(how, ROWS))
 
-    runs = met(docs.mapInArrow(find_runs, ROWS)).mapInArrow(compare_sorted(strings=False), ROWS)
-    groups = split(runs, groups_of).mapInArrow(compare_sorted(strings=False), ROWS)
-    return by_document(split(groups, strings_of).mapInArrow(compare_sorted(strings=True), ROWS))
+    runs = met(docs.mapInArrow(combined(find_runs), ROWS)).mapInArrow(compare_sorted(strings=False), ROWS)
+    groups = split(runs, combined(opened(groups_of))).mapInArrow(compare_sorted(strings=False), ROWS)
+    return by_document(split(groups, opened(strings_of)).mapInArrow(compare_sorted(strings=True), ROWS))
 
 
 def cut_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
