@@ -1,11 +1,13 @@
-"""The history of every product, from all landed snapshots."""
+"""What all landed snapshots tell over time: each product's values and identity, and how prices move."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .batch import feed_order
+from .components import connected_components
+from .products import categorize, min_variant_price
 from .sync import namespaced
 
 VERSION_VALUES = ["title", "description", "category", "size", "price", "sale", "product_url", "image_url"]
@@ -53,3 +55,57 @@ def product_versions(normalized: DataFrame, rejects: DataFrame, completeness: Da
     return opened.select(
         "source", "id", F.col("run_at").alias("valid_from"),
         F.coalesce(F.lead("run_at").over(in_stay), F.col("stay_end")).alias("valid_to"), "listed.*")
+
+
+def utc_day(time: Column) -> Column:
+    """The UTC date of a time, whatever the session's time zone is."""
+    return F.to_date(F.to_utc_timestamp(time, F.current_timezone()))
+
+
+def last_runs_of_days(feed_pages: DataFrame) -> DataFrame:
+    """(source, run_at) of every store's latest snapshot of each UTC day."""
+    return (feed_pages.groupBy("source", utc_day(F.col("run_at")).alias("day")).agg(F.max("run_at").alias("run_at"))
+            .select("source", "run_at"))
+
+
+def price_index(raw: DataFrame, taxonomy: Column) -> DataFrame:
+    """(day, item, products, change, level): how prices move in each category item, over all stores.
+
+    ``raw`` holds the products of one snapshot for each store and day. A price
+    is compared with the latest earlier one of the same product only, so stores
+    and products that come and go don't move the index. ``change`` is the
+    geometric mean of these ratios and ``level`` their running product, from
+    100. Windows hold one row for each day, of one product or one item.
+    """
+    listed = F.struct(min_variant_price(F.col("variants")).alias("price"),
+                      categorize(F.col("product_type"), F.col("tags"), taxonomy).alias("category"))
+    first = (raw.select("source", "id", utc_day(F.col("run_at")).alias("day"), feed_order().alias("place"), listed.alias("listed"))
+             .groupBy("source", "id", "day").agg(F.min_by("listed", "place").alias("listed"))
+             .select("source", "id", "day", "listed.*").where(F.col("price").isNotNull()))
+    product = Window.partitionBy("source", "id").orderBy("day")
+    moved = first.withColumn("moved", F.log("price") - F.log(F.lag("price").over(product))).where(F.col("moved").isNotNull())
+    daily = (moved.select("day", "moved", F.explode(F.array_distinct(F.split("category", ", "))).alias("item"))
+             .groupBy("day", "item").agg(F.count("*").alias("products"), F.avg("moved").alias("moved")))
+    so_far = F.sum("moved").over(Window.partitionBy("item").orderBy("day"))
+    return daily.select("day", "item", "products", F.exp("moved").alias("change"), (100 * F.exp(so_far)).alias("level"))
+
+
+def product_identities(records: DataFrame) -> DataFrame:
+    """(source, id, first_seen, identity): one lasting identity for a product that its store lists under several ids.
+
+    ``records`` has source, id, product_url and seen_at. Records of a source
+    that share an id or a URL are one product, also through other records. Its
+    identity is the id seen first; an id without any time comes last. Only ids
+    that share a URL with another take part in the search for chains.
+    """
+    seen = records.groupBy("source", "id").agg(F.min("seen_at").alias("first_seen"))
+    pages = records.where(F.col("product_url") != "").select("source", "product_url", "id").distinct()
+    shared = (pages.groupBy("source", "product_url").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+              .where("low <> high").drop("high"))
+    links = pages.join(shared, ["source", "product_url"]).select(
+        F.struct("source", "id").alias("a"), F.struct("source", F.col("low").alias("id")).alias("b"))
+    linked = connected_components(links).select("node.*", "root")
+    earliest = F.struct(F.col("first_seen").isNull(), "first_seen", "id")
+    named = seen.join(linked, ["source", "id"]).groupBy("root").agg(F.min_by("id", earliest).alias("identity"))
+    return (seen.join(linked.join(named, "root").drop("root"), ["source", "id"], "left")
+            .select("source", "id", "first_seen", F.coalesce("identity", "id").alias("identity")))

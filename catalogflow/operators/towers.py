@@ -14,8 +14,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import is_blank
 from .embed import BatchEncoder
-from .similarity import candidates
+from .similarity import candidates, nearest_to
 
 TEXT_BYTES = 64
 # Inputs that go through a network at once.
@@ -124,3 +125,17 @@ def suggest_categories(catalog: DataFrame, taxonomy: DataFrame, texts: BatchEnco
         return pd.DataFrame({"category": names[best], "similarity": cosines[np.arange(len(best)), best]})
 
     return products.select("id", closest("vec").alias("s")).select("id", "s.*")
+
+
+def search_products(catalog: DataFrame, searches: DataFrame, texts: BatchEncoder, k: int = 10, dim: int = 768) -> DataFrame:
+    """(search, rank, id, similarity): the products whose pictures match each distinct ``search`` text best.
+
+    Texts count as they are, with case and white space; null and blank ones give
+    no rows. Equal similarities go to the first id in code point order. Texts and
+    products are compared in blocks, so both may be many.
+    """
+    asked = searches.where(~is_blank(F.col("search"))).select("search").distinct()
+    vectors = texts.encode(asked.withColumn("_text", F.encode("search", "UTF-8")), "_text", "vec")
+    found = nearest_to(vectors.where(F.exists("vec", lambda x: x != 0)).select(F.col("search").alias("id"), "vec"),
+                       candidates(catalog, "image_embedding", dim), k)
+    return found.select(F.col("id").alias("search"), "rank", F.col("other_id").alias("id"), "similarity")

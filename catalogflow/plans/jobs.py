@@ -23,7 +23,7 @@ from ..sinks import catalog as C
 from ..session import new_work_dir
 from ..sources import feed
 from ..sources.images import image_fetch as resolve_images
-from ..tables import CATALOG_NAMES, FEED_PAGES_SCHEMA, read_table
+from ..tables import CATALOG_NAMES, FEED_PAGES_SCHEMA, read_table, table_path
 from . import sync as Y
 from . import upkeep
 
@@ -301,6 +301,14 @@ def suggest_categories(spark: SparkSession, d: str) -> DataFrame:
     return M.suggest_categories(products(spark, d), read_table(spark, d, "taxonomy"), text_encoder)
 
 
+def search_products(spark: SparkSession, d: str, searches: DataFrame | None = None, k: int = 10) -> DataFrame:
+    """The stored products whose pictures match each search text best (default: the tags of the taxonomy)."""
+    if searches is None:
+        searches = read_table(spark, d, "taxonomy").select(F.col("tag").alias("search"))
+    _, text_encoder = M.read_towers(read_table(spark, d, "encoder"))
+    return M.search_products(products(spark, d), searches, text_encoder, k)
+
+
 # ------------------------------------------------------------------ catalog reports
 
 def store_catalog_stats(spark: SparkSession, d: str) -> DataFrame:
@@ -413,6 +421,29 @@ def product_versions(spark: SparkSession, d: str) -> DataFrame:
     return H.product_versions(P.normalize_products(good, i.stores, i.rates, i.taxonomy), rejects, completeness)
 
 
+def price_index(spark: SparkSession, d: str) -> DataFrame:
+    """How prices move per category item and day, each product compared with itself only."""
+    from ..operators.dimensions import taxonomy_map
+    pages = read_table(spark, d, "feed_pages")
+    pages = pages.join(H.last_runs_of_days(pages), feed.SNAPSHOT_KEY, "left_semi")
+    raw = P.parse_raw_products(feed.feed_flatten(pages, with_variant=True))
+    return H.price_index(raw, taxonomy_map(read_table(spark, d, "taxonomy")))
+
+
+def product_identities(spark: SparkSession, d: str) -> DataFrame:
+    """One lasting identity per product, also when its store relists it under new ids or URLs."""
+    listed = product_keys(spark, d).select("source", "id", "product_url", F.col("run_at").alias("seen_at"))
+    stored = products(spark, d).select("source", "id", "product_url", F.col("created_at").alias("seen_at"))
+    return H.product_identities(Y.checkpointed("records", listed.unionByName(stored)))
+
+
+def stock_changes(spark: SparkSession, d: str) -> DataFrame:
+    """Each size of a product that sold out or came back, from the landed pages read as a stream."""
+    from ..streaming.stock import watch_stock
+    # A file stream takes a table that is a single file only by a pattern; this one matches just its name.
+    return watch_stock(spark, table_path(d, "feed_page[s]"), new_work_dir(spark, "stock"))
+
+
 # ------------------------------------------------------------------ catalog-changing jobs
 
 def work_catalog(spark: SparkSession, d: str) -> str:
@@ -489,6 +520,14 @@ def refresh_stored_products(spark: SparkSession, d: str) -> DataFrame:
     return C.read_catalog(spark, path)
 
 
+def rederive_stored_products(spark: SparkSession, d: str) -> DataFrame:
+    """The catalog after changed store settings, rates and taxonomy were applied to all of it."""
+    path = work_catalog(spark, d)
+    upkeep.rederive_stored_products(spark, path, *[read_table(spark, d, name) for name in ("stores", "rates", "taxonomy")],
+                                    E.StandInEncoder())
+    return C.read_catalog(spark, path)
+
+
 # ------------------------------------------------------------------ vector similarity
 
 def _vector_candidates(spark: SparkSession, d: str, column: str, dim: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs that change stored catalog rows, which the daily sync never does.
 
-Both stage the rows they touch under a run folder, and then rewrite only the
+They stage the rows they touch under a run folder, and then rewrite only the
 parts of the catalog in which a row differs. A second run finds nothing to change.
 """
 
@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import jsonvalue as jv
+from ..functions.money import currency_label, parse_price
 from ..operators import embed as E
 from ..operators import products as P
+from ..operators.dimensions import rate_list, taxonomy_map
 from ..session import new_work_dir
 from ..sinks import catalog as C
 from ..tables import CATALOG_NAMES, PRODUCT_NAMES
@@ -96,3 +99,46 @@ def refresh_stored_products(spark: SparkSession, catalog_path: str, batch: DataF
     differs = ~F.struct(*CATALOG_NAMES).eqNullSafe(F.col("old"))
     rest = catalog.join(batch.select("source", "id"), ["source", "id"], "left_anti")
     _write_back(spark, catalog_path, run_dir, rows.withColumn("differs", differs), rest)
+
+
+STORE_VALUES = ["brand", "gender", "country", "second_hand"]
+
+
+def _category_from_metadata(taxonomy: Column) -> Column:
+    """The category by today's taxonomy; the stored one where the metadata lacks a readable type and tags."""
+    meta = F.try_parse_json("metadata")
+    kind, tags = jv.field(meta, "product_type"), jv.as_array(jv.field(meta, "tags"))
+    readable = (jv.is_string(kind) | jv.is_json_null(kind)) & F.forall(tags, jv.is_string)
+    read = F.from_json("metadata", "product_type string, tags array<string>")
+    return F.when(readable, P.categorize(read["product_type"], read["tags"], taxonomy)).otherwise(F.col("category"))
+
+
+def _price_from_base(rates: list[tuple[str, float]]) -> Column:
+    """The price label by today's rates, from the amount in the base currency that the stored label starts with."""
+    base = parse_price(F.regexp_extract(F.substring_index("price", ",", 1), r"(?s)^(.*)CAD$", 1))
+    return F.when(base.isNotNull(), currency_label(base, rates)).otherwise(F.col("price"))
+
+
+def rederive_stored_products(spark: SparkSession, catalog_path: str, stores: DataFrame, rates: DataFrame, taxonomy: DataFrame,
+                             encoder, dim: int = 768, run_dir: str | None = None) -> None:
+    """Apply changed store settings, currency rates and taxonomy to all stored products, listed today or not.
+
+    A text vector is computed again only where these change the product's info
+    text; it is null for a product without an image URL. All else stays.
+    """
+    run_dir = run_dir or new_work_dir(spark, "rederive")
+    catalog = C.read_catalog(spark, catalog_path, with_part=True)
+    jv.keep_last_key(catalog)
+    settings = stores.select("source", F.struct(*STORE_VALUES).alias("store"))
+    derived = [*STORE_VALUES, "category", "price"]
+    rows = (catalog.withColumns({"old": F.struct(*derived), "old_text": P.info_text_of(catalog)}).join(settings, "source", "left")
+            .withColumns({c: F.when(F.col("store").isNotNull(), F.col("store")[c]).otherwise(F.col(c)) for c in STORE_VALUES})
+            .withColumns({"category": _category_from_metadata(taxonomy_map(taxonomy)), "price": _price_from_base(rate_list(rates))}))
+    parts = _staged(rows.where(~F.struct(*derived).eqNullSafe(F.col("old"))).select(*C.PART_KEY).distinct(), f"{run_dir}/parts")
+    rows = rows.join(parts, C.PART_KEY, "left_semi").withColumn("new_text", P.info_text_of(rows))
+    same_text = F.col("new_text").eqNullSafe(F.col("old_text"))
+    pictured = F.coalesce(F.col("image_url") != "", F.lit(False))
+    rows = encoder.encode(rows.withColumn("text", F.when(~same_text & pictured, E.text_input(F.col("new_text")))), "text", "new_vector")
+    rows = rows.withColumn("info_embedding", F.when(same_text, F.col("info_embedding"))
+                           .otherwise(E.finalize_vector(F.col("new_vector"), dim)))
+    C.replace_parts(_staged(rows.select(*CATALOG_NAMES), f"{run_dir}/rewrite"), parts, catalog_path)
