@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from catalogflow.llm.components import connected_components
+from catalogflow.operators.components import connected_components
 from catalogflow.llm.staging import settled
 from catalogflow.llm.texts import per_text
 
