@@ -109,6 +109,35 @@ def test_hot_bucket_is_split_and_exact(spark, monkeypatch):
     assert all(len(v) == 4 for v in got.values())
 
 
+def planted_copies(spark):
+    """120 made-up vectors of 16 numbers; every fourth comes again, a little changed, in another store."""
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(120):
+        base = rng.standard_normal(16)
+        rows.append((f"a{i:03d}", "a", base.tolist()))
+        if i % 4 == 0:
+            rows.append((f"b{i:03d}", "b", (base + 0.001 * rng.standard_normal(16)).tolist()))
+    return spark.createDataFrame(rows, "id string, source string, vec array<double>")
+
+
+def vectors_copied(df):
+    """Whether a plan copies its rows for each pair of blocks before they are shuffled."""
+    return "Generate explode" in df._jdf.queryExecution().toString()
+
+
+def test_exact_search_writes_each_vector_once(spark, monkeypatch):
+    monkeypatch.setattr(V, "BLOCK_ROWS", 20)
+    cands = planted_copies(spark)
+    found = V.similar_exact(cands, k=3)
+    assert not vectors_copied(found)
+    want = brute_top_k([(r.id, r.source, np.asarray(r.vec)) for r in cands.collect()], 3)
+    got = {}
+    for r in found.orderBy("id", "rank").collect():
+        got.setdefault(r.id, []).append(r.other_id)
+    assert got == {i: [o for o, _ in w] for i, w in want.items()}
+
+
 def test_clustered_vectors_are_searched_in_buckets(spark, monkeypatch):
     """Neighbours far closer than other rows allow long signatures, at any catalog size."""
     rng = np.random.default_rng(8)
