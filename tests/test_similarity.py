@@ -138,6 +138,15 @@ def test_exact_search_writes_each_vector_once(spark, monkeypatch):
     assert got == {i: [o for o, _ in w] for i, w in want.items()}
 
 
+def test_approximate_search_without_close_neighbours_writes_each_vector_once(spark, monkeypatch):
+    monkeypatch.setattr(V, "BLOCK_ROWS", 20)
+    rng = np.random.default_rng(4)
+    rows = [(f"{i:03d}", "s", rng.standard_normal(64).tolist()) for i in range(150)]
+    found = V.similar_approx(spark.createDataFrame(rows, "id string, source string, vec array<double>"), k=3)
+    assert not vectors_copied(found)
+    assert found.count() == 450
+
+
 def test_clustered_vectors_are_searched_in_buckets(spark, monkeypatch):
     """Neighbours far closer than other rows allow long signatures, at any catalog size."""
     rng = np.random.default_rng(8)
