@@ -126,6 +126,13 @@ def vectors_copied(df):
     return "Generate explode" in df._jdf.queryExecution().toString()
 
 
+def test_near_duplicates_meet_once_across_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(V, "BLOCK_ROWS", 20)
+    found = V.near_duplicates(planted_copies(spark))
+    assert not vectors_copied(found)
+    assert sorted((r.id_a, r.id_b) for r in found.collect()) == [(f"a{i:03d}", f"b{i:03d}") for i in range(0, 120, 4)]
+
+
 def test_exact_search_writes_each_vector_once(spark, monkeypatch):
     monkeypatch.setattr(V, "BLOCK_ROWS", 20)
     cands = planted_copies(spark)
