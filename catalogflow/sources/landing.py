@@ -19,7 +19,8 @@ import json
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -129,19 +130,29 @@ def _is_image(data) -> bool:
     return head.startswith(JPEG_MAGIC_HEX) or head.startswith(PNG_MAGIC_HEX)
 
 
-def download_image(url, fetch: Fetch, attempts: int = 3, backoff: float = 1.0):
-    """Up to ``attempts`` downloads of one image; stops at the first image."""
-    rows = []
-    for attempt in range(1, attempts + 1):
+def download_images(urls: Iterable[str], fetch: Fetch, attempts: int = 3, backoff: float = 1.0) -> Iterator[tuple]:
+    """Up to ``attempts`` downloads of each image, one at a time; stops at an image's first success.
+
+    An image is tried again ``backoff`` seconds after it failed. The others go on
+    in the meantime, so only the last ones are waited for.
+    """
+    failed: deque[tuple[float, str, int]] = deque()
+
+    def attempt(url: str, number: int) -> tuple:
         status, data, error = fetch(url)
         ok = status == 200
-        rows.append((url, attempt, _now(), int(status), data if ok else None,
-                     None if ok else (error or f"HTTP {status}")))
-        if ok and _is_image(data):
-            break
-        if attempt < attempts and backoff:
-            time.sleep(backoff)
-    return rows
+        if not (ok and _is_image(data)) and number < attempts:
+            failed.append((time.monotonic() + backoff, url, number + 1))
+        return (url, number, _now(), int(status), data if ok else None, None if ok else (error or f"HTTP {status}"))
+
+    for url in urls:
+        yield attempt(url, 1)
+        while failed and failed[0][0] <= time.monotonic():
+            yield attempt(*failed.popleft()[1:])
+    while failed:
+        due, url, number = failed.popleft()
+        time.sleep(max(0.0, due - time.monotonic()))
+        yield attempt(url, number)
 
 
 def land_images(urls: DataFrame, fetch: Fetch | None = None, attempts: int = 3,
@@ -161,8 +172,7 @@ def land_images(urls: DataFrame, fetch: Fetch | None = None, attempts: int = 3,
     spread = wanted.repartition(parallelism, "host", F.pmod(F.xxhash64("url"), F.lit(per_host))).select("url")
 
     def download(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = (row for url in batch["url"] for row in download_image(url, fetch, attempts, backoff))
-            yield from _portions(rows, IMAGES_SCHEMA)
+        urls = (url for batch in batches for url in batch["url"])
+        yield from _portions(download_images(urls, fetch, attempts, backoff), IMAGES_SCHEMA)
 
     return spread.mapInPandas(download, IMAGES_SCHEMA)

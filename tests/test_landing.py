@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -79,6 +80,19 @@ def test_image_attempts(spark):
     assert res["u3"].content is None and res["u3"].error == "timeout" and res["u3"].attempts == 3
 
 
+def test_failed_images_are_waited_for_together(spark):
+    """40 images that never come: two waits of half a second for each, but not one after another."""
+    urls = spark.createDataFrame([(f"u{k}",) for k in range(40)], "url string")
+    begun = time.monotonic()
+    rows = land_images(urls, fetch=scripted({}), backoff=0.5, parallelism=1).collect()
+    assert time.monotonic() - begun < 20
+    tried = {(r.url, r.attempt): r.fetched_at for r in rows}
+    assert len(rows) == len(tried) == 120
+    for k in range(40):
+        first, second, third = (tried[f"u{k}", attempt] for attempt in (1, 2, 3))
+        assert (second - first).total_seconds() > 0.45 and (third - second).total_seconds() > 0.45
+
+
 def test_feeds_as_a_data_source(spark):
     a, b = "https://a.example", "https://b.example"
     responses = {url(a, 1): [(200, page(250), None)], url(a, 2): [(200, page(3), None)], url(b, 1): [(503, b"busy", None), (200, page(1), None)]}
