@@ -61,6 +61,10 @@ def _vectors(model: Callable[[list], list], inputs: list) -> list:
         return _vectors(model, inputs[:half]) + _vectors(model, inputs[half:])
 
 
+# Inputs that a model gets at once, and whose vectors are held in a Python worker.
+AT_ONCE = 256
+
+
 class BatchEncoder:
     """Runs a model on executors through an iterator pandas UDF.
 
@@ -80,11 +84,12 @@ class BatchEncoder:
         def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             model = load()
             for batch in batches:
-                inputs = [None if x is None else bytes(x) for x in batch]
-                present = [x for x in inputs if x is not None]
-                vectors = iter(_vectors(model, present))
-                out = [None if x is None else next(vectors) for x in inputs]
-                yield pd.Series(out, dtype=object)
+                for start in range(0, max(len(batch), 1), AT_ONCE):
+                    inputs = [None if x is None else bytes(x) for x in batch.iloc[start:start + AT_ONCE]]
+                    present = [x for x in inputs if x is not None]
+                    vectors = iter(_vectors(model, present))
+                    out = [None if x is None else next(vectors) for x in inputs]
+                    yield pd.Series(out, dtype=object)
 
         return df.withColumn(output_col, run(F.col(input_col)))
 

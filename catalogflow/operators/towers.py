@@ -19,8 +19,6 @@ from .embed import BatchEncoder
 from .similarity import candidates, nearest_to
 
 TEXT_BYTES = 64
-# Inputs that go through a network at once.
-AT_ONCE = 1_024
 
 
 def png_pixels(data: bytes) -> np.ndarray:
@@ -77,12 +75,10 @@ def tower_encoder(model: bytes, prepare: Callable[[bytes], np.ndarray], dim: int
 
         def vectors(inputs: list[bytes]) -> list:
             out: list = [None] * len(inputs)
-            for start in range(0, len(inputs), AT_ONCE):
-                ready = {at: x for at, x in enumerate((_prepared(prepare, x) for x in inputs[start:start + AT_ONCE]), start)
-                         if x is not None}
-                if ready:
-                    for at, vector in zip(ready, network.run(None, {name: np.stack(list(ready.values()))})[0]):
-                        out[at] = vector
+            ready = {at: x for at, x in enumerate(_prepared(prepare, x) for x in inputs) if x is not None}
+            if ready:
+                for at, vector in zip(ready, network.run(None, {name: np.stack(list(ready.values()))})[0]):
+                    out[at] = vector
             return out
 
         return vectors

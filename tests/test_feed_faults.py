@@ -83,3 +83,12 @@ def test_field_types_add_up(spark, data_root):
             sources.setdefault(key, set()).add(source)
     found = {(r["run_at"], r["field"], r["json_type"]): (r["products"], r["sources"]) for r in feed_field_profile(flat).collect()}
     assert found == {key: (count, len(sources[key])) for key, count in wanted.items()} and len(found) > 10
+
+
+def test_models_get_a_few_hundred_inputs_at_once(spark):
+    """The made-up model's vectors tell how many inputs came together; a null input gets none."""
+    rows = spark.range(3_000).coalesce(1).selectExpr("id", "if(id = 5, null, cast(string(id) as binary)) AS data")
+    encoder = BatchEncoder(lambda: lambda inputs: [[float(len(inputs)), float(x)] for x in inputs], 2)
+    found = {r.id: r.v for r in encoder.encode(rows, "data", "v").collect()}
+    assert found.pop(5) is None and len(found) == 2_999
+    assert all(v[1] == i and v[0] <= 256 for i, v in found.items())
