@@ -1,4 +1,4 @@
-"""Labelled texts for models that are fitted on Spark's driver: a bounded sample, the same on every run."""
+"""Labelled texts for models: all of them, or for a fit on Spark's driver a bounded sample, the same on every run."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,13 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % folds
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int) -> DataFrame:
+    """(text, label): every text with a label 0 or 1, without any of the held-out fold."""
+    known = labels.where(F.col("doc_id").isNotNull() & (fold("doc_id", folds) != held_out) & F.col(label).isin(0, 1))
+    return docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(
+        known.select("doc_id", F.col(label).cast("int").alias("label")), "doc_id").select("text", "label")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int,
                     per_class: int, most_characters: int = MOST_CHARACTERS) -> tuple[list[str], list[int]]:
     """Up to ``per_class`` texts for each of the labels 0 and 1, without any of the held-out fold.

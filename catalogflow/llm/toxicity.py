@@ -7,15 +7,18 @@ score. How sure the model must be is calibrated for each language, guessed from
 a text's own common words.
 """
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogflow.llm.labelled import fold, labelled_sample
+from catalogflow.llm.labelled import fold, labelled_texts
+from catalogflow.llm.staging import settled
 from catalogflow.llm.texts import per_text
 
 BUCKETS, DIMENSIONS, FILTERS, WIDTHS = 1 << 16, 8, 8, (1, 2, 3)
@@ -28,6 +31,8 @@ COMMON = {
     "de": "der die und das ist nicht mit", "es": "el los que las por una con",
 }
 LEAST_TO_CALIBRATE = 20
+# Texts that one task trains on, and pieces in which weights are averaged.
+TEXTS_IN_TASK, PIECES = 4_000, 32
 
 
 def word_buckets(text: str) -> np.ndarray:
@@ -87,83 +92,169 @@ class ConvolutionalClassifier:
         return score
 
 
-def fit(texts: list[str], labels: list[int], seed: int = 5) -> ConvolutionalClassifier:
-    """Train by stochastic gradient descent; with texts of one label only, every score is near that label."""
+def begin(counts: np.ndarray, texts: np.ndarray, seed: int = 5) -> list[np.ndarray]:
+    """Weights before training: each entry starts from how much oftener it stands in toxic texts, the rest at random.
+
+    ``counts`` has the texts with each bucket, ``texts`` all texts, each for the labels 0 and 1.
+    The second half of the list holds the sums of squared steps.
+    """
     rng = np.random.default_rng(seed)
-    read = [word_buckets(text) for text in texts]
-    y = np.array(labels, float)
-    # Each entry starts from how much oftener it stands in toxic texts; the other dimensions start at random.
-    count = np.zeros((2, BUCKETS))
-    for buckets, label in zip(read, labels):
-        count[label, np.unique(buckets)] += 1
-    odds = np.log((count[1] + 1) / (y.sum() + 2)) - np.log((count[0] + 1) / (len(y) - y.sum() + 2))
-    model = ConvolutionalClassifier(
-        rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32),
-        {width: rng.normal(0, 0.3, (width * DIMENSIONS, FILTERS)).astype(np.float32) for width in WIDTHS},
-        rng.normal(0, 0.3, FILTERS * len(WIDTHS)).astype(np.float32), 0.0)
-    model.embeddings[:, 0] = odds
-    squares = {name: np.full_like(value, 1e-3) for name, value in
-               [("e", model.embeddings), ("w", model.weights), *model.filters.items()]}
-    columns = np.arange(FILTERS)
-    for _ in range(EPOCHS):
-        for at in rng.permutation(len(read)):
-            buckets, places, pooled, seen = read[at], {}, [], {}
-            for width, kernel in model.filters.items():
-                if len(buckets) < width:
-                    pooled.append(np.zeros(FILTERS, np.float32))
-                    continue
-                seen[width] = model.patches(buckets, width)
-                answers = seen[width] @ kernel
-                places[width] = answers.argmax(axis=0)
-                pooled.append(np.maximum(answers[places[width], columns], 0))
-            pooled = np.concatenate(pooled)
-            error = 1 / (1 + np.exp(-np.clip(pooled @ model.weights + model.bias, -30, 30))) - y[at]
-            back = (error * model.weights * (pooled > 0)).reshape(len(WIDTHS), FILTERS)
-            step = error * pooled
-            squares["w"] += step ** 2
-            model.weights -= RATE * step / np.sqrt(squares["w"])
-            model.bias -= RATE * 0.1 * error
-            for k, (width, kernel) in enumerate(model.filters.items()):
-                if width in places:
-                    best = seen[width][places[width]]
-                    to_words = (back[k][:, None] * kernel.T).reshape(FILTERS, width, DIMENSIONS)
-                    step = best.T * back[k]
-                    squares[width] += step ** 2
-                    kernel -= RATE * step / np.sqrt(squares[width])
-                    words = buckets[places[width][:, None] + np.arange(width)]
-                    to_words = np.repeat(to_words[:, :, None], 2, axis=2)
-                    np.add.at(squares["e"], words, to_words ** 2)
-                    np.add.at(model.embeddings, words, -RATE * to_words / np.sqrt(squares["e"][words]))
-    calibrate(model, texts, read, y)
-    return model
-
-
-def calibrate(model: ConvolutionalClassifier, texts: list[str], read: list[np.ndarray], y: np.ndarray) -> None:
-    """Shift each language's scores so that 0.5 splits its labels with the fewest errors, halfway between neighbours."""
-    score = model.scorer()
-    values = np.array([np.log((p := min(max(score(text), 1e-12), 1 - 1e-12)) / (1 - p)) for text in texts])
-    spoken = np.array([language(buckets) for buckets in read])
+    weights = [rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)), *(rng.normal(0, 0.3, (width * DIMENSIONS, FILTERS)) for width in WIDTHS),
+               rng.normal(0, 0.3, FILTERS * len(WIDTHS)), np.zeros(1)]
+    weights[0][:, 0] = np.log((counts[1] + 1) / (texts[1] + 2)) - np.log((counts[0] + 1) / (texts[0] + 2))
+    return [x.astype(np.float32) for x in weights] + [np.full(x.shape, 1e-3, np.float32) for x in weights]
+
+
+def classifier(state: list[np.ndarray], shifts: dict[str, float] | None = None) -> ConvolutionalClassifier:
+    embeddings, *kernels, weights, bias = state[:len(state) // 2]
+    return ConvolutionalClassifier(embeddings, dict(zip(WIDTHS, kernels)), weights, float(bias[0]), shifts or {})
+
+
+def learn(state: list[np.ndarray], buckets: np.ndarray, label: int) -> None:
+    """One step of stochastic gradient descent, in place."""
+    half = len(state) // 2
+    (embeddings, *kernels, weights, bias), (squares, *kernel_squares, weight_squares, _) = state[:half], state[half:]
+    model, columns, pooled, seen = classifier(state), np.arange(FILTERS), [], {}
+    for width, kernel in zip(WIDTHS, kernels):
+        top, words = np.full(FILTERS, -np.inf, np.float32), np.zeros((FILTERS, width), np.int64)
+        for start in range(0, len(buckets) - width + 1, 1 << 16):
+            answers = model.patches(buckets[start:start + (1 << 16) + width - 1], width) @ kernel
+            place = answers.argmax(axis=0)
+            better = answers[place, columns] > top
+            top[better] = answers[place, columns][better]
+            words[better] = start + place[better, None] + np.arange(width)
+        pooled.append(np.maximum(top, 0))
+        if len(buckets) >= width:
+            seen[width] = buckets[words], embeddings[buckets[words]].sum(axis=2).reshape(FILTERS, -1)
+    pooled = np.concatenate(pooled)
+    error = 1 / (1 + np.exp(-np.clip(pooled @ weights + bias[0], -30, 30))) - label
+    back = (error * weights * (pooled > 0)).reshape(len(WIDTHS), FILTERS)
+    step = error * pooled
+    weight_squares += step ** 2
+    weights -= RATE * step / np.sqrt(weight_squares)
+    bias -= RATE * 0.1 * error
+    for k, (width, kernel) in enumerate(zip(WIDTHS, kernels)):
+        if width in seen:
+            words, best = seen[width]
+            to_words = (back[k][:, None] * kernel.T).reshape(FILTERS, width, DIMENSIONS)
+            step = best.T * back[k]
+            kernel_squares[k] += step ** 2
+            kernel -= RATE * step / np.sqrt(kernel_squares[k])
+            to_words = np.repeat(to_words[:, :, None], 2, axis=2)
+            np.add.at(squares, words, to_words ** 2)
+            np.add.at(embeddings, words, -RATE * to_words / np.sqrt(squares[words]))
+
+
+def bucket_counts(texts: Iterable[str], labels: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:
+    counts, total = np.zeros((2, BUCKETS)), np.zeros(2)
+    for text, label in zip(texts, labels):
+        counts[label, np.unique(word_buckets(text))] += 1
+        total[label] += 1
+    return counts, total
+
+
+def score_counts(model: ConvolutionalClassifier, texts: Iterable[str], labels: Iterable[int]) -> Counter:
+    """How many texts have each language, label and score, in steps of 1/64 of the log odds."""
+    score, found = model.scorer(), Counter()
+    for text, label in zip(texts, labels):
+        p = min(max(score(text), 1e-12), 1 - 1e-12)
+        found[language(word_buckets(text)), round(64 * float(np.log(p / (1 - p)))), int(label)] += 1
+    return found
+
+
+def calibrated(found: dict[tuple[str, int, int], int]) -> dict[str, float]:
+    """For each language the shift with which 0.5 splits its labels with the fewest errors, halfway between neighbours."""
+    shifts = {}
     for name in COMMON:
-        own = spoken == name
-        x, labels = values[own], y[own]
-        if labels.sum() < LEAST_TO_CALIBRATE or (1 - labels).sum() < LEAST_TO_CALIBRATE:
+        steps = np.array(sorted({step for spoken, step, _ in found if spoken == name}))
+        clean, toxic = (np.array([found.get((name, step, label), 0) for step in steps]) for label in (0, 1))
+        if min(clean.sum(), toxic.sum()) < LEAST_TO_CALIBRATE:
             continue
-        order = np.argsort(x)
-        x, labels = x[order], labels[order]
-        errors = np.r_[0, labels.cumsum()] + np.r_[(1 - labels)[::-1].cumsum()[::-1], 0]
-        cuts = np.r_[x[0] - 1, (x[1:] + x[:-1]) / 2, x[-1] + 1]
+        errors = np.r_[0, toxic.cumsum()] + np.r_[clean[::-1].cumsum()[::-1], 0]
+        cuts = np.r_[steps[0] - 64, (steps[1:] + steps[:-1]) / 2, steps[-1] + 64] / 64
         fewest = np.flatnonzero(errors == errors.min())
-        model.shifts[name] = float(cuts[fewest[len(fewest) // 2]])
+        shifts[name] = float(cuts[fewest[len(fewest) // 2]])
+    return shifts
+
+
+def fit(texts: list[str], labels: list[int], seed: int = 5) -> ConvolutionalClassifier:
+    """Train on a few texts at hand; with texts of one label only, every score is near that label."""
+    rng, state = np.random.default_rng(seed), begin(*bucket_counts(texts, labels), seed)
+    for _ in range(EPOCHS):
+        for at in rng.permutation(len(texts)):
+            learn(state, word_buckets(texts[at]), labels[at])
+    return classifier(state, calibrated(score_counts(classifier(state), texts, labels)))
+
+
+def fit_all(labelled: DataFrame) -> ConvolutionalClassifier:
+    """Train on every row of ``labelled(text, label)``.
+
+    In each epoch every task trains on its own texts from the same weights, and the
+    weights of all tasks are averaged. Word counts and thresholds are of all texts.
+    """
+    tasks = max(1, -(-labelled.count() // TEXTS_IN_TASK))
+    order = F.xxhash64("text", F.lit(1))
+    rows = settled(labelled.repartition(tasks, "text").sortWithinPartitions(order, "text", "label"))
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros((2, BUCKETS + 1))
+        for frame in frames:
+            part, texts = bucket_counts(frame["text"], frame["label"])
+            counts += np.c_[part, texts]
+        at = np.flatnonzero(counts.any(axis=0))
+        yield pd.DataFrame({"bucket": at, "clean": counts[0, at], "toxic": counts[1, at]})
+
+    counts = np.zeros((2, BUCKETS + 1))
+    for r in rows.mapInPandas(count, "bucket int, clean double, toxic double").groupBy("bucket").agg(
+            F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).collect():
+        counts[:, r["bucket"]] = r["clean"], r["toxic"]
+    state = begin(counts[:, :-1], counts[:, -1])
+    for _ in range(EPOCHS):
+        state = _epoch(rows, state)
+    model = classifier(state)
+
+    def scores(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = sum((score_counts(model, frame["text"], frame["label"]) for frame in frames), Counter())
+        yield pd.DataFrame([(*key, n) for key, n in found.items()], columns=["language", "step", "label", "n"])
+
+    found = rows.mapInPandas(scores, "language string, step int, label int, n long").groupBy("language", "step", "label").agg(F.sum("n").alias("n"))
+    return classifier(state, calibrated({(r["language"], r["step"], r["label"]): r["n"] for r in found.collect()}))
+
+
+def _epoch(rows: DataFrame, state: list[np.ndarray]) -> list[np.ndarray]:
+    """The mean of the weights that the tasks reach, each from ``state``; averaged in pieces, so no task holds them all."""
+    def train(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own, texts = [x.copy() for x in state], 0
+        for frame in frames:
+            for text, label in zip(frame["text"], frame["label"]):
+                learn(own, word_buckets(text), label)
+            texts += len(frame)
+        if texts:
+            # Most weights stay as they are, and zeros take next to no room in a shuffle.
+            pieces = np.array_split(np.concatenate([(x - y).ravel() for x, y in zip(own, state)]), PIECES)
+            yield pd.DataFrame({"piece": range(PIECES), "texts": texts, "numbers": [x.tobytes() for x in pieces]})
+
+    def mean(frame: pd.DataFrame) -> pd.DataFrame:
+        total = sum(n * np.frombuffer(x, np.float32).astype(float) for n, x in zip(frame["texts"], frame["numbers"]))
+        return pd.DataFrame({"piece": frame["piece"][:1], "numbers": [(total / frame["texts"].sum()).astype(np.float32).tobytes()]})
+
+    found = (rows.mapInPandas(train, "piece int, texts long, numbers binary").groupBy("piece")
+             .applyInPandas(mean, "piece int, numbers binary").collect())
+    if not found:
+        return state
+    flat = np.frombuffer(b"".join(bytes(r["numbers"]) for r in sorted(found, key=lambda r: r["piece"])), np.float32)
+    ends = np.cumsum([x.size for x in state])[:-1]
+    return [x + part.reshape(x.shape) for part, x in zip(np.split(flat, ends), state)]
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0,
-                   per_class: int = 1_000, threshold: float = 0.5) -> DataFrame:
+                   threshold: float = 0.5) -> DataFrame:
     """One row per document with a toxicity score from its text alone, and whether its label was held out from fitting.
 
-    The fit uses up to ``per_class`` labelled texts of each kind. Empty and null
+    The fit uses all labelled texts of the other folds. Empty and null
     texts are scored as texts in which no filter finds anything.
     """
-    model = fit(*labelled_sample(docs, labels, "toxic", folds, held_out, per_class))
+    model = fit_all(labelled_texts(docs, labels, "toxic", folds, held_out))
 
     def start():
         score = model.scorer()

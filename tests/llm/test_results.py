@@ -296,3 +296,17 @@ def test_classifiers_on_held_out_texts():
     texts = [insult() if k % 2 else prose(rng, 80) for k in range(400)]
     score = toxicity.fit(texts, [k % 2 for k in range(400)]).scorer()
     assert all(score(insult()) >= 0.5 > score(prose(rng, 80)) for _ in range(50))
+
+
+def test_toxicity_is_learned_from_every_labelled_text(spark, monkeypatch):
+    """More made-up texts than one task trains on: all are counted, and the averaged weights tell them apart."""
+    monkeypatch.setattr(toxicity, "TEXTS_IN_TASK", 100)
+    rng, began = random.Random(9), []
+    texts = [f"{prose(rng, 20)} {'grubhead' if k % 2 else 'friend'} {prose(rng, 20)}" for k in range(2_400)]
+    begin = toxicity.begin
+    monkeypatch.setattr(toxicity, "begin", lambda counts, total: began.append(total.tolist()) or begin(counts, total))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known = spark.createDataFrame([(k, k % 2) for k in range(2_400)], "doc_id long, toxic int")
+    rows = toxicity.score_toxicity(docs, known, held_out=9).collect()
+    assert began == [[1_200, 1_200]]
+    assert all(r["predicted"] == r["doc_id"] % 2 for r in rows)
