@@ -154,6 +154,18 @@ def test_approximate_search_without_close_neighbours_writes_each_vector_once(spa
     assert found.count() == 450
 
 
+def test_approximate_search_in_buckets_writes_the_catalog_once(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    rows = [(f"{i:02d}-{copy:02d}", "s", vector) for i, vector in enumerate(rng.standard_normal((30, 16)).tolist()) for copy in range(20)]
+    written, pack = [], V._packed
+    monkeypatch.setattr(V, "_packed", lambda part: written.append(part.count()) or pack(part))
+    got = {}
+    for r in V.similar_approx(spark.createDataFrame(rows, "id string, source string, vec array<double>"), k=4).orderBy("id", "rank").collect():
+        got.setdefault(r.id, []).append(r.other_id)
+    assert written.count(len(rows)) == 1
+    assert got == {i: [f"{i[:2]}-{copy:02d}" for copy in range(20) if copy != int(i[3:])][:4] for i, _, _ in rows}
+
+
 def test_clustered_vectors_are_searched_in_buckets(spark, monkeypatch):
     """Neighbours far closer than other rows allow long signatures, at any catalog size."""
     rng = np.random.default_rng(8)
