@@ -12,11 +12,18 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % folds
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int) -> DataFrame:
-    """(text, label): every text with a label 0 or 1, without any of the held-out fold."""
+def labelled_rows(rows: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int, rows_in_part: int) -> DataFrame:
+    """The columns of ``rows`` beside ``doc_id``, and ``label``, for every row with a label 0 or 1 outside the held-out fold.
+
+    The result has a partition for about every ``rows_in_part`` rows. Rows are shuffled once, by ``doc_id``,
+    so copies of a text are spread like other texts.
+    """
     known = labels.where(F.col("doc_id").isNotNull() & (fold("doc_id", folds) != held_out) & F.col(label).isin(0, 1))
-    return docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(
-        known.select("doc_id", F.col(label).cast("int").alias("label")), "doc_id").select("text", "label")
+    known = known.select("doc_id", F.col(label).cast("int").alias("label"))
+    rows = rows.where(fold("doc_id", folds) != held_out)
+    parts = max(1, -(-rows.select("doc_id").join(known, "doc_id").count() // rows_in_part))
+    # Spark may join in more partitions than asked for.
+    return rows.repartition(parts, "doc_id").join(known.repartition(parts, "doc_id"), "doc_id").drop("doc_id").coalesce(parts)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int,

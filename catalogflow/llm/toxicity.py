@@ -10,14 +10,14 @@ a text's own common words.
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from zlib import crc32
+from zlib import compress, crc32, decompress
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogflow.llm.labelled import fold, labelled_texts
+from catalogflow.llm.labelled import fold, labelled_rows
 from catalogflow.llm.staging import settled
 from catalogflow.llm.texts import per_text
 
@@ -43,13 +43,22 @@ def word_buckets(text: str) -> np.ndarray:
     return np.stack([whole, stems + BUCKETS // 2], axis=1)
 
 
-LANGUAGE_BUCKETS = {name: word_buckets(words)[:, 0] for name, words in COMMON.items()}
+def packed_words(text: str) -> bytes:
+    """The buckets of a text's words in less room than the text."""
+    return compress(word_buckets(text).astype("<u2").tobytes(), 1)
+
+
+def unpacked_words(packed: bytes) -> np.ndarray:
+    return np.frombuffer(decompress(packed), "<u2").astype(np.int64).reshape(-1, 2)
+
+
+# For each bucket of a whole word, how many common words of each language are in it.
+COMMON_IN_BUCKET = np.stack([np.bincount(word_buckets(words)[:, 0], minlength=BUCKETS // 2) for words in COMMON.values()], axis=1)
 
 
 def language(buckets: np.ndarray) -> str:
     """The language whose common words are most frequent; the first one if there are none."""
-    seen = np.bincount(buckets[:, 0], minlength=BUCKETS)
-    return max(LANGUAGE_BUCKETS, key=lambda name: seen[LANGUAGE_BUCKETS[name]].sum())
+    return list(COMMON)[COMMON_IN_BUCKET[buckets[:, 0]].sum(axis=0).argmax()]
 
 
 @dataclass
@@ -60,21 +69,23 @@ class ConvolutionalClassifier:
     bias: float
     shifts: dict[str, float] = field(default_factory=dict)
 
-    def patches(self, buckets: np.ndarray, width: int) -> np.ndarray:
-        rows = self.embeddings[buckets].sum(axis=1)
-        return np.concatenate([rows[at:len(rows) - width + 1 + at] for at in range(width)], axis=1)
+    def rows(self, buckets: np.ndarray) -> np.ndarray:
+        return self.embeddings[buckets[:, 0]] + self.embeddings[buckets[:, 1]]
 
     def scorer(self) -> Callable[[str], float]:
+        score = self.bucket_scorer()
+        return lambda text: score(word_buckets(text))
+
+    def bucket_scorer(self) -> Callable[[np.ndarray], float]:
         # A filter's answer is a sum over its words: one product gives the parts of all filters for each word.
         kernels = np.concatenate([kernel[at:at + DIMENSIONS] for kernel in self.filters.values()
                                   for at in range(0, len(kernel), DIMENSIONS)], axis=1)
 
-        def score(text: str) -> float:
-            buckets = word_buckets(text)
+        def score(buckets: np.ndarray) -> float:
             best = {width: np.zeros(FILTERS, np.float32) for width in self.filters}
             for start in range(0, len(buckets), 1 << 16):
                 piece = buckets[start:start + (1 << 16) + max(self.filters) - 1]
-                parts = (self.embeddings[piece[:, 0]] + self.embeddings[piece[:, 1]]) @ kernels
+                parts = self.rows(piece) @ kernels
                 column = 0
                 for width in self.filters:
                     places = len(piece) - width + 1
@@ -115,15 +126,21 @@ def learn(state: list[np.ndarray], buckets: np.ndarray, label: int) -> None:
     half = len(state) // 2
     (embeddings, *kernels, weights, bias), (squares, *kernel_squares, weight_squares, _) = state[:half], state[half:]
     model, columns, pooled, seen = classifier(state), np.arange(FILTERS), [], {}
-    for width, kernel in zip(WIDTHS, kernels):
-        top, words = np.full(FILTERS, -np.inf, np.float32), np.zeros((FILTERS, width), np.int64)
-        for start in range(0, len(buckets) - width + 1, 1 << 16):
-            answers = model.patches(buckets[start:start + (1 << 16) + width - 1], width) @ kernel
-            place = answers.argmax(axis=0)
-            better = answers[place, columns] > top
-            top[better] = answers[place, columns][better]
-            words[better] = start + place[better, None] + np.arange(width)
-        pooled.append(np.maximum(top, 0))
+    tops = {width: np.full(FILTERS, -np.inf, np.float32) for width in WIDTHS}
+    places = {width: np.zeros((FILTERS, width), np.int64) for width in WIDTHS}
+    for start in range(0, len(buckets), 1 << 16):
+        rows = model.rows(buckets[start:start + (1 << 16) + max(WIDTHS) - 1])
+        for width, kernel in zip(WIDTHS, kernels):
+            if len(rows) >= width:
+                answers = np.concatenate([rows[at:len(rows) - width + 1 + at] for at in range(width)], axis=1) @ kernel
+                place = answers.argmax(axis=0)
+                found = answers[place, columns]
+                better = found > tops[width]
+                tops[width][better] = found[better]
+                places[width][better] = start + place[better, None] + np.arange(width)
+    for width in WIDTHS:
+        words = places[width]
+        pooled.append(np.maximum(tops[width], 0))
         if len(buckets) >= width:
             seen[width] = buckets[words], embeddings[buckets[words]].sum(axis=2).reshape(FILTERS, -1)
     pooled = np.concatenate(pooled)
@@ -145,20 +162,20 @@ def learn(state: list[np.ndarray], buckets: np.ndarray, label: int) -> None:
             np.add.at(embeddings, words, -RATE * to_words / np.sqrt(squares[words]))
 
 
-def bucket_counts(texts: Iterable[str], labels: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:
+def bucket_counts(texts: Iterable[np.ndarray], labels: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:
     counts, total = np.zeros((2, BUCKETS)), np.zeros(2)
-    for text, label in zip(texts, labels):
-        counts[label, np.unique(word_buckets(text))] += 1
+    for buckets, label in zip(texts, labels):
+        counts[label, np.unique(buckets)] += 1
         total[label] += 1
     return counts, total
 
 
-def score_counts(model: ConvolutionalClassifier, texts: Iterable[str], labels: Iterable[int]) -> Counter:
+def score_counts(model: ConvolutionalClassifier, texts: Iterable[np.ndarray], labels: Iterable[int]) -> Counter:
     """How many texts have each language, label and score, in steps of 1/64 of the log odds."""
-    score, found = model.scorer(), Counter()
-    for text, label in zip(texts, labels):
-        p = min(max(score(text), 1e-12), 1 - 1e-12)
-        found[language(word_buckets(text)), round(64 * float(np.log(p / (1 - p)))), int(label)] += 1
+    score, found = model.bucket_scorer(), Counter()
+    for buckets, label in zip(texts, labels):
+        p = min(max(score(buckets), 1e-12), 1 - 1e-12)
+        found[language(buckets), round(64 * float(np.log(p / (1 - p)))), int(label)] += 1
     return found
 
 
@@ -179,27 +196,31 @@ def calibrated(found: dict[tuple[str, int, int], int]) -> dict[str, float]:
 
 def fit(texts: list[str], labels: list[int], seed: int = 5) -> ConvolutionalClassifier:
     """Train on a few texts at hand; with texts of one label only, every score is near that label."""
-    rng, state = np.random.default_rng(seed), begin(*bucket_counts(texts, labels), seed)
+    words = [word_buckets(text) for text in texts]
+    rng, state = np.random.default_rng(seed), begin(*bucket_counts(words, labels), seed)
     for _ in range(EPOCHS):
-        for at in rng.permutation(len(texts)):
-            learn(state, word_buckets(texts[at]), labels[at])
-    return classifier(state, calibrated(score_counts(classifier(state), texts, labels)))
+        for at in rng.permutation(len(words)):
+            learn(state, words[at], labels[at])
+    return classifier(state, calibrated(score_counts(classifier(state), words, labels)))
 
 
-def fit_all(labelled: DataFrame) -> ConvolutionalClassifier:
-    """Train on every row of ``labelled(text, label)``.
+def fit_all(docs: DataFrame, labels: DataFrame, folds: int, held_out: int) -> ConvolutionalClassifier:
+    """Train on every text with a label outside the held-out fold.
 
     In each epoch every task trains on its own texts from the same weights, and the
     weights of all tasks are averaged. Word counts and thresholds are of all texts.
+    Each text is read once; only the buckets of its words are shuffled and kept.
     """
-    tasks = max(1, -(-labelled.count() // TEXTS_IN_TASK))
-    order = F.xxhash64("text", F.lit(1))
-    rows = settled(labelled.repartition(tasks, "text").sortWithinPartitions(order, "text", "label"))
+    words = per_text("words binary", lambda: lambda text: (packed_words(text),))
+    texts = docs.where(F.col("text").isNotNull()).select(
+        "doc_id", F.xxhash64("text", F.lit(1)).alias("draw"), words(F.col("text"))["words"].alias("words"))
+    rows = settled(labelled_rows(texts, labels, "toxic", folds, held_out, TEXTS_IN_TASK)
+                   .sortWithinPartitions("draw", "words", "label").select("words", "label"))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros((2, BUCKETS + 1))
         for frame in frames:
-            part, texts = bucket_counts(frame["text"], frame["label"])
+            part, texts = bucket_counts(map(unpacked_words, frame["words"]), frame["label"])
             counts += np.c_[part, texts]
         at = np.flatnonzero(counts.any(axis=0))
         yield pd.DataFrame({"bucket": at, "clean": counts[0, at], "toxic": counts[1, at]})
@@ -214,7 +235,7 @@ def fit_all(labelled: DataFrame) -> ConvolutionalClassifier:
     model = classifier(state)
 
     def scores(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = sum((score_counts(model, frame["text"], frame["label"]) for frame in frames), Counter())
+        found = sum((score_counts(model, map(unpacked_words, frame["words"]), frame["label"]) for frame in frames), Counter())
         yield pd.DataFrame([(*key, n) for key, n in found.items()], columns=["language", "step", "label", "n"])
 
     found = rows.mapInPandas(scores, "language string, step int, label int, n long").groupBy("language", "step", "label").agg(F.sum("n").alias("n"))
@@ -226,8 +247,8 @@ def _epoch(rows: DataFrame, state: list[np.ndarray]) -> list[np.ndarray]:
     def train(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own, texts = [x.copy() for x in state], 0
         for frame in frames:
-            for text, label in zip(frame["text"], frame["label"]):
-                learn(own, word_buckets(text), label)
+            for words, label in zip(frame["words"], frame["label"]):
+                learn(own, unpacked_words(words), label)
             texts += len(frame)
         if texts:
             # Most weights stay as they are, and zeros take next to no room in a shuffle.
@@ -254,7 +275,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out:
     The fit uses all labelled texts of the other folds. Empty and null
     texts are scored as texts in which no filter finds anything.
     """
-    model = fit_all(labelled_texts(docs, labels, "toxic", folds, held_out))
+    model = fit_all(docs, labels, folds, held_out)
 
     def start():
         score = model.scorer()

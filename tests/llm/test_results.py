@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
@@ -310,3 +311,17 @@ def test_toxicity_is_learned_from_every_labelled_text(spark, monkeypatch):
     rows = toxicity.score_toxicity(docs, known, held_out=9).collect()
     assert began == [[1_200, 1_200]]
     assert all(r["predicted"] == r["doc_id"] % 2 for r in rows)
+
+
+def test_toxicity_spreads_copies_and_keeps_words_in_little_room(spark, monkeypatch):
+    """Two made-up texts, each 200 times: what training keeps is smaller than they are, and no task gets all copies."""
+    monkeypatch.setattr(toxicity, "TEXTS_IN_TASK", 100)
+    kept, settled = [], toxicity.settled
+    monkeypatch.setattr(toxicity, "settled", lambda rows: kept.append(settled(rows)) or kept[-1])
+    rng = random.Random(10)
+    texts = [f"{prose(rng, 200)} grubhead", f"{prose(rng, 200)} friend"] * 200
+    known = spark.createDataFrame([(k, 1 - k % 2) for k in range(400)], "doc_id long, toxic int")
+    toxicity.score_toxicity(frame(spark, texts), known, held_out=9)
+    parts = kept[0].groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.sum(F.octet_length(kept[0].columns[0])).alias("bytes")).collect()
+    assert len(parts) == 4 and max(r["rows"] for r in parts) < 200 and sum(r["rows"] for r in parts) == 400
+    assert sum(r["bytes"] for r in parts) < 0.75 * sum(map(len, texts))
